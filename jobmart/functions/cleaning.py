@@ -133,8 +133,18 @@ def salary_struct(c: Column | str, khr_per_usd: float = rules.KHR_PER_USD) -> Co
     )
 
 
-# Absolute date forms tried in order after the ISO form.
-DATE_FORMATS = ["M/d/yyyy", "d/M/yyyy", "MMM d, yyyy", "MMMM d, yyyy", "d MMM yyyy", "d MMMM yyyy", "d-MMM-yyyy", "yyyy/M/d"]
+# Absolute date forms tried in order after the ISO form, each with the shape
+# a text must have before parsing is attempted (a failed parse is costly).
+DATE_FORMATS = [
+    ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    ("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    ("MMM d, yyyy", r"^[A-Za-z]{3} \d{1,2}, \d{4}$"),
+    ("MMMM d, yyyy", r"^[A-Za-z]{3,} \d{1,2}, \d{4}$"),
+    ("d MMM yyyy", r"^\d{1,2} [A-Za-z]{3} \d{4}$"),
+    ("d MMMM yyyy", r"^\d{1,2} [A-Za-z]{3,} \d{4}$"),
+    ("d-MMM-yyyy", r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"),
+    ("yyyy/M/d", r"^\d{4}/\d{1,2}/\d{1,2}$"),
+]
 ISO_DATE_OR_TIME = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 MAX_DAY_OFFSET = 3_000_000
@@ -156,7 +166,7 @@ def parse_date_posted(c: Column | str, as_of: dt.date | str = "2026-01-15") -> C
     as_of_col = F.to_date(F.lit(str(as_of)))
     absolute = F.coalesce(
         F.to_date(_iso_timestamp(text, ISO_DATE_OR_TIME)),
-        *[F.try_to_date(text, fmt) for fmt in DATE_FORMATS],
+        *[F.when(text.rlike(shape), F.try_to_date(text, fmt)) for fmt, shape in DATE_FORMATS],
     )
     lowered = F.lower(text)
     days = F.regexp_extract(lowered, r"([0-9]+)\s+day", 1)
@@ -183,29 +193,36 @@ def parse_scraped_at(c: Column | str) -> Column:
     return F.date_trunc("second", _iso_timestamp(text, ISO_DATE_TIME))
 
 
-def infer_category(
-    title: Column, description: Column, given: Column, keywords: list[tuple[str, list[str]]] = rules.CATEGORY_KEYWORDS
-) -> Column:
-    """Keep a given category unless it is 'Not specified'; else keyword rules."""
-    given_clean = clean_text(given)
-    text = F.lower(F.concat(F.lit(" "), title, F.lit(" "), description, F.lit(" ")))
-    inferred = first_rule(text, keywords, rules.DEFAULT_CATEGORY)
-    return F.when(given_clean != "Not specified", given_clean).otherwise(inferred)
+def category_text(title: Column, description: Column) -> Column:
+    """Lowercased ' title description ', the text category keywords are sought in."""
+    return F.lower(F.concat(F.lit(" "), title, F.lit(" "), description, F.lit(" ")))
 
 
-def infer_experience(title: Column, description: Column, given: Column) -> Column:
-    given_clean = clean_text(given)
-    text = F.lower(F.concat(title, F.lit(" "), description))
-    inferred = first_rule(text, rules.EXPERIENCE_KEYWORDS, rules.DEFAULT_EXPERIENCE)
-    return F.when(given_clean != "Not specified", given_clean).otherwise(inferred)
+def experience_text(title: Column, description: Column) -> Column:
+    return F.lower(F.concat(title, F.lit(" "), description))
+
+
+def employment_text(description: Column) -> Column:
+    return F.lower(description)
 
 
-def infer_employment(description: Column, given: Column) -> Column:
-    given_clean = clean_text(given)
-    inferred = first_rule(F.lower(description), rules.EMPLOYMENT_KEYWORDS, rules.DEFAULT_EMPLOYMENT)
+def keep_given(given_clean: Column, inferred: Column) -> Column:
+    """A cleaned given label wins unless it is exactly 'Not specified'."""
     return F.when(given_clean != "Not specified", given_clean).otherwise(inferred)
 
 
+def category_rules(text: Column, keywords: list[tuple[str, list[str]]] = rules.CATEGORY_KEYWORDS) -> Column:
+    return first_rule(text, keywords, rules.DEFAULT_CATEGORY)
+
+
+def experience_rules(text: Column) -> Column:
+    return first_rule(text, rules.EXPERIENCE_KEYWORDS, rules.DEFAULT_EXPERIENCE)
+
+
+def employment_rules(text: Column) -> Column:
+    return first_rule(text, rules.EMPLOYMENT_KEYWORDS, rules.DEFAULT_EMPLOYMENT)
+
+
 def duplicate_key(title: Column, company: Column, location: Column) -> Column:
     """Normalized title, company and location joined by '|'."""
     return F.concat_ws("|", dup_key_part(title), dup_key_part(company), dup_key_part(location))
@@ -229,9 +246,13 @@ __all__ = [
     "salary_struct",
     "parse_date_posted",
     "parse_scraped_at",
-    "infer_category",
-    "infer_experience",
-    "infer_employment",
+    "category_text",
+    "experience_text",
+    "employment_text",
+    "keep_given",
+    "category_rules",
+    "experience_rules",
+    "employment_rules",
     "duplicate_key",
     "stable_job_id",
     "collapse_ws",

@@ -23,19 +23,36 @@ def to_java_pattern(pattern: str) -> str:
     return out.replace(r"\s", WS_CLASS)
 
 
+def literal_core(pattern: str) -> str:
+    """The plain text every match of `pattern` contains (its longest literal run)."""
+    body = pattern.replace(r"\b", "")
+    pieces = body.split(r"\s*")
+    return max(pieces, key=len)
+
+
 def skill_regex(patterns: list[str]) -> str:
     """One alternation that matches when any of the skill's patterns does."""
     return "(?:" + "|".join(to_java_pattern(p) for p in patterns) + ")"
 
 
-def tag_skills(text: Column, skill_patterns: list[tuple[str, list[str]]] = rules.SKILL_PATTERNS) -> Column:
+def tag_skills(
+    text: Column, skill_patterns: list[tuple[str, list[str]]] = rules.SKILL_PATTERNS, lowered: bool = False
+) -> Column:
     """Array of the skills found in `text`, in dictionary order.
 
-    Matching ignores case: the text is lowercased once and tested against
-    lowercase patterns, which is cheaper than a case-insensitive regex.
+    Matching ignores case: the text is lowercased once (pass `lowered=True`
+    when it already is) and tested against lowercase patterns, which is
+    cheaper than a case-insensitive regex.
     """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    found = [F.when(lowered.rlike(skill_regex(pats)), F.lit(name)) for name, pats in skill_patterns]
+    low = F.coalesce(text, F.lit("")) if lowered else F.lower(F.coalesce(text, F.lit("")))
+    found = []
+    for name, pats in skill_patterns:
+        # A cheap substring test on each pattern's literal core rules most
+        # rows out before the word-bounded regex runs.
+        candidate = F.lit(False)
+        for core in sorted({literal_core(p) for p in pats}):
+            candidate = candidate | low.contains(core)
+        found.append(F.when(candidate & low.rlike(skill_regex(pats)), F.lit(name)))
     return F.filter(F.array(*found), lambda s: s.isNotNull())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobmart import rules
 from jobmart.functions import cleaning as C
 from jobmart.functions.text import clean_text, empty_to_null
+from jobmart.operators.partitioning import spread
 from jobmart.schemas import CLEANED_COLUMNS, RAW_TEXT_COLUMNS
 
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
@@ -29,13 +30,39 @@ def conform_raw(raw: DataFrame) -> DataFrame:
     return raw.select(*cols, F.col("_seq"))
 
 
+def with_labels(df: DataFrame, title: str, description: str, category: str, experience: str, employment: str) -> DataFrame:
+    """Adds `job_category`, `experience_level` and `employment_type` from given values or rules.
+
+    The lowercased texts and cleaned given values are staged as columns of
+    their own first, so each is computed once per row rather than once per
+    keyword test.
+    """
+    staged = df.select(
+        "*",
+        C.category_text(F.col(title), F.col(description)).alias("_cat_text"),
+        C.experience_text(F.col(title), F.col(description)).alias("_exp_text"),
+        C.employment_text(F.col(description)).alias("_emp_text"),
+        clean_text(category).alias("_cat_given"),
+        clean_text(experience).alias("_exp_given"),
+        clean_text(employment).alias("_emp_given"),
+    )
+    labelled = staged.withColumns(
+        {
+            "job_category": C.keep_given(F.col("_cat_given"), C.category_rules(F.col("_cat_text"))),
+            "experience_level": C.keep_given(F.col("_exp_given"), C.experience_rules(F.col("_exp_text"))),
+            "employment_type": C.keep_given(F.col("_emp_given"), C.employment_rules(F.col("_emp_text"))),
+        }
+    )
+    return labelled.drop("_cat_text", "_exp_text", "_emp_text", "_cat_given", "_exp_given", "_emp_given")
+
+
 def clean_rows(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Clean every raw row, without deduplicating.
 
     Empty `company_name`, `salary`, `skills` and `source_url` stay '' here;
     deduplication compares them that way and `finish_cleaned` turns them NULL.
     """
-    raw = conform_raw(raw)
+    raw = spread(conform_raw(raw))
     staged = raw.select(
         F.col("_seq"),
         F.col("job_id"),
@@ -56,12 +83,15 @@ def clean_rows(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFram
     # The salary struct is built in its own projection so its regex work is
     # done once and unpacked, not repeated for each field.
     with_salary = staged.withColumn("_salary", C.salary_struct(F.col("salary")))
-    return with_salary.select(
+    labelled = with_labels(
+        with_salary, "job_title", "job_description", "_category_given", "_experience_given", "_employment_given"
+    )
+    return labelled.select(
         "_seq",
         "job_id",
         "source_name",
         "job_title",
-        C.infer_category(F.col("job_title"), F.col("job_description"), F.col("_category_given")).alias("job_category"),
+        "job_category",
         "company_name",
         "location",
         "salary",
@@ -69,8 +99,8 @@ def clean_rows(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFram
         F.col("_salary.salary_max").alias("salary_max"),
         F.col("_salary.salary_avg").alias("salary_avg"),
         F.col("_salary.salary_currency").alias("salary_currency"),
-        C.infer_employment(F.col("job_description"), F.col("_employment_given")).alias("employment_type"),
-        C.infer_experience(F.col("job_title"), F.col("job_description"), F.col("_experience_given")).alias("experience_level"),
+        "employment_type",
+        "experience_level",
         "job_description",
         "skills",
         "date_posted",
@@ -109,24 +139,18 @@ def title_report(raw: DataFrame) -> DataFrame:
 
 
 def classification_report(raw: DataFrame) -> DataFrame:
-    title = C.standardize_title("job_title")
-    description = clean_text("job_description", "No description available")
     staged = raw.select(
         "_seq",
-        title.alias("t"),
-        description.alias("d"),
-        "job_category",
-        "experience_level",
-        "employment_type",
-    )
-    return staged.select(
-        "_seq",
-        C.infer_category(F.col("t"), F.col("d"), F.col("job_category")).alias("job_category"),
-        C.infer_experience(F.col("t"), F.col("d"), F.col("experience_level")).alias("experience_level"),
-        C.infer_employment(F.col("d"), F.col("employment_type")).alias("employment_type"),
+        C.standardize_title("job_title").alias("t"),
+        clean_text("job_description", "No description available").alias("d"),
+        F.col("job_category").alias("_c"),
+        F.col("experience_level").alias("_x"),
+        F.col("employment_type").alias("_e"),
     )
+    labelled = with_labels(staged, "t", "d", "_c", "_x", "_e")
+    return labelled.select("_seq", "job_category", "experience_level", "employment_type")
 
 
 def keyword_category(title: F.Column, description: F.Column) -> F.Column:
     """The keyword-rule category alone, ignoring any given value."""
-    return C.infer_category(title, description, F.lit(None).cast("string"), rules.CATEGORY_KEYWORDS)
+    return C.category_rules(C.category_text(title, description), rules.CATEGORY_KEYWORDS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart import rules
 from jobmart.functions.skills import searched_text, tag_skills
+from jobmart.operators.partitioning import spread
 from jobmart.operators.summaries import export_skill_dimension
 
 
@@ -19,7 +20,9 @@ def with_skill_tags(jobs: DataFrame, include_given_skills: bool = False) -> Data
     parts = [F.col("job_title"), F.col("job_category"), F.col("job_description")]
     if include_given_skills:
         parts.append(F.col("skills"))
-    return jobs.withColumn("_skills", tag_skills(searched_text(*parts)))
+    # The lowercased text is its own column so the 35 tests share one copy.
+    staged = spread(jobs).withColumn("_text", F.lower(searched_text(*parts)))
+    return staged.withColumn("_skills", tag_skills(F.col("_text"), lowered=True)).drop("_text")
 
 
 def job_skill_pairs(jobs: DataFrame, include_given_skills: bool = False) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.aggregates import exact_mean
 
-SALARY_MEANS = [
-    exact_mean("salary_min").alias("salary_min_avg"),
-    exact_mean("salary_max").alias("salary_max_avg"),
-    exact_mean("salary_avg").alias("salary_avg"),
-]
+def salary_means() -> list:
+    return [
+        exact_mean("salary_min").alias("salary_min_avg"),
+        exact_mean("salary_max").alias("salary_max_avg"),
+        exact_mean("salary_avg").alias("salary_avg"),
+    ]
 
 
 def _by_count(df: DataFrame, key: str) -> DataFrame:
@@ -80,7 +81,7 @@ def job_skill_rows(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame, co
 
 
 def salary_by(jobs: DataFrame, key: str) -> DataFrame:
-    return jobs.groupBy(key).agg(F.count(F.lit(1)).alias("job_count"), *SALARY_MEANS)
+    return jobs.groupBy(key).agg(F.count(F.lit(1)).alias("job_count"), *salary_means())
 
 
 def salary_by_title(jobs: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def salary_by_location(jobs: DataFrame) -> DataFrame:
 
 def salary_by_skill(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame) -> DataFrame:
     rows = job_skill_rows(jobs, job_skills, skills, ["salary_min", "salary_max", "salary_avg"])
-    return rows.groupBy("skill_name").agg(F.count_distinct("job_id").alias("job_count"), *SALARY_MEANS)
+    return rows.groupBy("skill_name").agg(F.count_distinct("job_id").alias("job_count"), *salary_means())
 
 
 def salary_summary(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame) -> DataFrame:
