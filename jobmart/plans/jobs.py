@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.operators import clean, dedupe, skills as skill_ops, validation, warehouse
+from jobmart.operators import clean, dedupe, listings, skills as skill_ops, validation, warehouse
 from jobmart.plans.reports import _open
 from jobmart.session import new_run_dir
 from jobmart.sources import bi
@@ -30,6 +30,22 @@ def _out(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return output_dir or new_run_dir(spark, job)
 
 
+def ingest_listings(
+    spark: SparkSession, tables_dir: str, max_cards: int = listings.MAX_CARDS_PER_PAGE, output_dir: str | None = None
+) -> DataFrame:
+    """Extract raw postings from the stored listing pages and write them as a table.
+
+    A page that cannot be parsed gives no rows; pages failing the quality
+    gate are dropped whole.  The number of pages and postings is logged.
+    """
+    t = _open(spark, tables_dir)
+    pages_seen = Observation("listing_pages")
+    pages = t.listing_pages.observe(pages_seen, F.count(F.lit(1)).alias("n"))
+    result = write_parquet(listings.ingest(pages, t.boards, max_cards), _out(spark, "ingest_listings", output_dir))
+    log.info("extracted raw postings from %d listing pages", pages_seen.get["n"])
+    return result
+
+
 def clean_postings_table(spark: SparkSession, raw: DataFrame, output_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Clean and deduplicate `raw`, write it to `output_dir`, report rows removed."""
     rows_in = Observation("raw_rows")

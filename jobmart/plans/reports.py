@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.operators import clean, dashboard, dedupe, exploration, measures, summaries, warehouse
+from jobmart.operators import clean, dashboard, dedupe, exploration, listings, measures, summaries, warehouse
 from jobmart.session import apply_defaults
 from jobmart.sources.tables import Tables
 
@@ -258,3 +258,9 @@ def job_skill_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _open(spark, tables_dir)
     return warehouse.table_row_counts(t.jobs, t.skills, t.job_skills)
+
+
+def source_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing page: accepted cards and the quality-gate measures."""
+    t = _open(spark, tables_dir)
+    return listings.quality_report(t.listing_pages, t.boards)
