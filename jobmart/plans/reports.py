@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.operators import clean, dashboard, dedupe, exploration, listings, measures, summaries, warehouse
+from jobmart.operators import clean, dashboard, dedupe, entities, exploration, listings, measures, models, similarity, summaries, warehouse
 from jobmart.session import apply_defaults
 from jobmart.sources.tables import Tables
 
@@ -264,3 +264,23 @@ def source_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing page: accepted cards and the quality-gate measures."""
     t = _open(spark, tables_dir)
     return listings.quality_report(t.listing_pages, t.boards)
+
+
+def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each job, the smallest job_id with a nearly identical description."""
+    return similarity.near_duplicates(_open(spark, tables_dir).jobs)
+
+
+def company_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company-name variants in raw postings grouped into entities."""
+    return entities.resolve_companies(_open(spark, tables_dir).raw_jobs)
+
+
+def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted categories for unlabelled and hold-out postings."""
+    return models.classify_categories(_open(spark, tables_dir).raw_jobs)
+
+
+def salary_estimator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated salary midpoints for hold-out jobs and jobs without one."""
+    return models.estimate_salaries(_open(spark, tables_dir).jobs)
