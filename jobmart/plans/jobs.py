@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.operators import clean, dedupe, listings, skills as skill_ops, validation, warehouse
+from jobmart.operators import clean, dedupe, listings, skills as skill_ops, synthetic, validation, warehouse
 from jobmart.plans.reports import _open
 from jobmart.session import new_run_dir
 from jobmart.sources import bi
@@ -189,3 +189,36 @@ def currency_mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def board_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.board_freshness(dedupe.clean_postings(_open(spark, tables_dir).raw_jobs, DEFAULT_AS_OF))
+
+
+def synthetic_postings(spark: SparkSession, tables_dir: str, per_board: int = 150, start_index: int = 1) -> DataFrame:
+    """Generated stand-in raw postings, `per_board` for every board."""
+    return synthetic.synthetic_postings(_open(spark, tables_dir).boards, per_board, start_index).drop("i")
+
+
+def quota_top_up(
+    spark: SparkSession, tables_dir: str, target_total: int = 12000, output_dir: str | None = None
+) -> DataFrame:
+    """Pad every board to ceil(target_total / boards) raw postings with generated rows.
+
+    Writes the raw postings with the generated rows appended and returns the
+    per-board plan: real rows, generated rows and the first generated index.
+    """
+    import datetime as dt
+
+    t = _open(spark, tables_dir)
+    out = _out(spark, "quota_top_up", output_dir)
+    raw = t.raw_jobs
+    plan = synthetic.quota_plan(raw, t.boards, target_total)
+    plan_path = os.path.join(out, "plan")
+    write_parquet(plan, plan_path)
+    plan = spark.read.parquet(plan_path)
+    raw_path = os.path.join(out, "raw_jobs")
+    raw.write.mode("overwrite").parquet(raw_path)
+    # One small row per board profile drives the generation ranges.
+    generated = synthetic.top_up_rows(plan.orderBy("source_pos").collect(), spark)
+    if generated is not None:
+        last_seq = raw.agg(F.coalesce(F.max("_seq"), F.lit(0)).alias("m"))
+        as_raw = synthetic.as_raw_rows(generated.crossJoin(F.broadcast(last_seq)), F.col("m"), dt.datetime(2026, 1, 15))
+        as_raw.write.mode("append").parquet(raw_path)
+    return plan.select("source_name", "real_rows", "generated_rows", "first_index")
