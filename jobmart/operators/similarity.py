@@ -21,21 +21,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.session import new_run_dir
+
 WORD = r"[\p{L}\p{N}]+"
 
 
-def shingles(text: Column, width: int = 3) -> Column:
-    """Distinct `width`-word shingles of the lowercased text (the whole word list when shorter)."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-    n = F.size(words)
-    grams = F.transform(
-        F.sequence(F.lit(0), n - width),
-        lambda i: F.array_join(F.slice(words, i + 1, width), " "),
-    )
+def words(text: Column) -> Column:
+    """Maximal runs of letters and digits of the lowercased text."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+
+
+def shingles(word_list: Column) -> Column:
+    """Distinct 3-word shingles of a word array (the whole list when shorter; none when empty).
+
+    Built from the array and two shifted copies of it with `zip_with`, so each
+    word list is read a fixed number of times rather than once per shingle.
+    """
+    n = F.size(word_list)
+    pairs = F.zip_with(word_list, F.slice(word_list, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
+    triples = F.zip_with(pairs, F.slice(word_list, 3, n), lambda p, c: F.concat(p, F.lit(" "), c))
     return (
         F.when(n == 0, F.array().cast("array<string>"))
-        .when(n < width, F.array(F.array_join(words, " ")))
-        .otherwise(F.array_distinct(grams))
+        .when(n < 3, F.array(F.array_join(word_list, " ")))
+        .otherwise(F.array_distinct(F.filter(triples, lambda t: t.isNotNull())))
     )
 
 
@@ -45,6 +53,13 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.when((F.size(a) == 0) | (F.size(b) == 0), F.lit(0.0)).otherwise(inter / union)
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """`df` written once to a fresh work folder and read back, so later branches reuse it."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _min_hash(hashes: Column, seed: int) -> Column:
     """The smallest value of one hash function (picked by `seed`) over the hashed shingles."""
     return F.array_min(F.transform(hashes, lambda x: F.xxhash64(x, F.lit(seed))))
@@ -54,10 +69,13 @@ def near_duplicates(
     jobs: DataFrame, threshold: float = 0.9, bands: int = 10, rows: int = 4, text_col: str = "job_description"
 ) -> DataFrame:
     """(job_id, dup_of): the smallest job_id found with a similar description, itself otherwise."""
-    hashed = jobs.select(
+    # The word list is its own column, computed once per row.
+    split = jobs.select("job_id", words(F.col(text_col)).alias("_words"))
+    hashed = split.select(
         "job_id",
-        F.array_sort(F.transform(shingles(F.col(text_col)), lambda s: F.xxhash64(s))).alias("h"),
+        F.array_sort(F.array_distinct(F.transform(shingles(F.col("_words")), lambda s: F.xxhash64(s)))).alias("h"),
     )
+    hashed = _stored(hashed, "near_duplicates_shingles")
     # 1. One row per distinct shingle set, led by its smallest job_id.
     sets = (
         hashed.where(F.size("h") > 0)
@@ -69,7 +87,8 @@ def near_duplicates(
     band_keys = F.array(
         *[F.struct(F.lit(b).alias("band"), F.xxhash64(*sig[b * rows : (b + 1) * rows]).alias("key")) for b in range(bands)]
     )
-    banded = sets.select("rep", F.inline(band_keys))
+    sets = _stored(sets.withColumn("bands", band_keys), "near_duplicates_sets")
+    banded = sets.select("rep", F.inline("bands"))
     # 3. Each set against its buckets' leaders, verified exactly.
     leaders = banded.groupBy("band", "key").agg(F.min("rep").alias("leader"))
     candidates = (
