@@ -28,7 +28,11 @@ def with_skill_tags(jobs: DataFrame, include_given_skills: bool = False) -> Data
 def job_skill_pairs(jobs: DataFrame, include_given_skills: bool = False) -> DataFrame:
     """One row per distinct (job_id, skill) match; jobs without a match give none."""
     tagged = with_skill_tags(jobs.select("job_id", *_text_cols(jobs, include_given_skills)), include_given_skills)
-    return tagged.select("job_id", F.explode("_skills").alias("skill")).distinct()
+    # explode_outer then a NULL filter: a plain explode makes the optimizer
+    # infer a non-empty-array filter and push it below the staged text,
+    # where it would run every skill test a second time.
+    pairs = tagged.select("job_id", F.explode_outer("_skills").alias("skill")).where(F.col("skill").isNotNull())
+    return pairs.distinct()
 
 
 def skills_write_back(jobs: DataFrame, include_given_skills: bool = False) -> DataFrame:

@@ -102,7 +102,8 @@ def _clean_batch(log: BatchLog, batch: DataFrame, batch_id: int, as_of, count_sk
     }
     if count_skills:
         tagged = with_skill_tags(rows.select("job_id", "job_title", "job_category", "job_description", "skills"), True)
-        counts = tagged.select(F.explode("_skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
+        found = tagged.select(F.explode_outer("_skills").alias("skill")).where(F.col("skill").isNotNull())
+        counts = found.groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
         previous = log.latest("skill_totals", SKILL_TOTALS, before=batch_id)
         if previous is not None:
             counts = counts.unionByName(previous).groupBy("skill").agg(F.sum("job_count").alias("job_count"))
