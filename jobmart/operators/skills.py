@@ -25,9 +25,8 @@ def with_skill_tags(jobs: DataFrame, include_given_skills: bool = False) -> Data
     return staged.withColumn("_skills", tag_skills(F.col("_text"), lowered=True)).drop("_text")
 
 
-def job_skill_pairs(jobs: DataFrame, include_given_skills: bool = False) -> DataFrame:
-    """One row per distinct (job_id, skill) match; jobs without a match give none."""
-    tagged = with_skill_tags(jobs.select("job_id", *_text_cols(jobs, include_given_skills)), include_given_skills)
+def pairs_from_tags(tagged: DataFrame) -> DataFrame:
+    """Distinct (job_id, skill) rows of frames carrying `_skills`."""
     # explode_outer then a NULL filter: a plain explode makes the optimizer
     # infer a non-empty-array filter and push it below the staged text,
     # where it would run every skill test a second time.
@@ -35,10 +34,19 @@ def job_skill_pairs(jobs: DataFrame, include_given_skills: bool = False) -> Data
     return pairs.distinct()
 
 
+def write_back_from_tags(tagged: DataFrame) -> DataFrame:
+    """`_skills` written as the '; '-joined `skills` text ('' when none)."""
+    return tagged.withColumn("skills", F.array_join("_skills", "; ")).drop("_skills")
+
+
+def job_skill_pairs(jobs: DataFrame, include_given_skills: bool = False) -> DataFrame:
+    """One row per distinct (job_id, skill) match; jobs without a match give none."""
+    return pairs_from_tags(with_skill_tags(jobs.select("job_id", *_text_cols(jobs, include_given_skills)), include_given_skills))
+
+
 def skills_write_back(jobs: DataFrame, include_given_skills: bool = False) -> DataFrame:
     """Each job's matches '; '-joined in dictionary order ('' when none)."""
-    tagged = with_skill_tags(jobs, include_given_skills)
-    return tagged.withColumn("skills", F.array_join("_skills", "; ")).drop("_skills")
+    return write_back_from_tags(with_skill_tags(jobs, include_given_skills))
 
 
 def _text_cols(jobs: DataFrame, include_given_skills: bool) -> list[str]:

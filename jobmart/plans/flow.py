@@ -69,8 +69,9 @@ def run_all(
     else:
         raw = _stage(spark, os.path.join(out, "raw_postings"), lambda: ingested_raw(listings.ingest(t.listing_pages, t.boards)))
     cleaned = _stage(spark, os.path.join(out, "cleaned"), lambda: dedupe.clean_postings(raw, as_of))
-    tags = _stage(spark, os.path.join(out, "skill_tags"), lambda: skill_ops.job_skill_pairs(cleaned, include_given_skills=True))
-    fact = _stage(spark, os.path.join(out, "jobs_with_skills"), lambda: skill_ops.skills_write_back(cleaned, True))
+    tagged = _stage(spark, os.path.join(out, "tagged"), lambda: skill_ops.with_skill_tags(cleaned, include_given_skills=True))
+    tags = _stage(spark, os.path.join(out, "skill_tags"), lambda: skill_ops.pairs_from_tags(tagged))
+    fact = skill_ops.write_back_from_tags(tagged)
 
     if skip_load:
         skills = _stage(spark, os.path.join(out, "skills"), lambda: warehouse.merge_skills(t.skills, tags))

@@ -67,8 +67,10 @@ def extract_job_skills(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Write the job-skill pairs and the jobs with their skills text; return the pairs."""
     out = _out(spark, "extract_job_skills", output_dir)
     jobs = _open(spark, tables_dir).jobs
-    write_parquet(skill_ops.skills_write_back(jobs), os.path.join(out, "jobs"))
-    return write_parquet(skill_ops.job_skill_pairs(jobs), os.path.join(out, "job_skills"))
+    # Tag once; both outputs are derived from the stored tags.
+    tagged = write_parquet(skill_ops.with_skill_tags(jobs), os.path.join(out, "_tagged"))
+    write_parquet(skill_ops.write_back_from_tags(tagged), os.path.join(out, "jobs"))
+    return write_parquet(skill_ops.pairs_from_tags(tagged), os.path.join(out, "job_skills"))
 
 
 def skills_write_back(spark: SparkSession, tables_dir: str) -> DataFrame:
