@@ -102,9 +102,9 @@ def common_requirements(jobs, job_skills, skills, entry_only: bool = False) -> D
         distinct_with_null("job_category").alias("categories_reached"),
         F.count_distinct("job_id").alias("job_count"),
     )
-    # One-row total of the jobs in scope; broadcasting a single row is free.
-    total = scope.agg(F.count_distinct("job_id").alias("_scope_jobs"))
-    with_total = per_skill.crossJoin(F.broadcast(total))
+    # The number of jobs in scope is one number, read once and used as a literal.
+    total = scope.agg(F.count_distinct("job_id").alias("_scope_jobs")).first()["_scope_jobs"]
+    with_total = per_skill.withColumn("_scope_jobs", F.lit(total))
     shaped = with_total.select(
         "skill_name",
         F.col("categories_reached").cast("bigint"),

@@ -100,18 +100,20 @@ def merge_skills(skills: DataFrame, tag_names: DataFrame) -> DataFrame:
         .distinct()
         .join(current.select("skill_name"), "skill_name", "left_anti")
     )
-    max_id = current.agg(F.coalesce(F.max("skill_id"), F.lit(0)).alias("_max"))
-    numbered = new_names.crossJoin(F.broadcast(max_id)).select(
-        (F.col("_max") + F.row_number().over(Window.orderBy("skill_name"))).cast("bigint").alias("skill_id"), "skill_name"
+    # The largest id is one number, read once and used as a literal.
+    max_id = current.agg(F.coalesce(F.max("skill_id"), F.lit(0)).alias("_max")).first()["_max"]
+    numbered = new_names.select(
+        (F.lit(max_id) + F.row_number().over(Window.orderBy("skill_name"))).cast("bigint").alias("skill_id"), "skill_name"
     )
     return current.select("skill_id", "skill_name").unionByName(numbered)
 
 
 def _seed_if_empty(skills: DataFrame) -> DataFrame:
     """The dimension itself, or the 35 seed skills when it has no rows."""
-    size = skills.agg(F.count(F.lit(1)).alias("_n"))
-    seeds = seed_skills(skills.sparkSession).crossJoin(F.broadcast(size)).where(F.col("_n") == 0).drop("_n")
-    return skills.select("skill_id", "skill_name").unionByName(seeds)
+    current = skills.select("skill_id", "skill_name")
+    if skills.limit(1).count() > 0:
+        return current
+    return current.unionByName(seed_skills(skills.sparkSession))
 
 
 def merge_job_skills(job_skills: DataFrame, tags: DataFrame, skills: DataFrame) -> DataFrame:

@@ -220,7 +220,7 @@ def quota_top_up(
     # One small row per board profile drives the generation ranges.
     generated = synthetic.top_up_rows(plan.orderBy("source_pos").collect(), spark)
     if generated is not None:
-        last_seq = raw.agg(F.coalesce(F.max("_seq"), F.lit(0)).alias("m"))
-        as_raw = synthetic.as_raw_rows(generated.crossJoin(F.broadcast(last_seq)), F.col("m"), dt.datetime(2026, 1, 15))
+        last_seq = raw.agg(F.coalesce(F.max("_seq"), F.lit(0)).alias("m")).first()["m"]
+        as_raw = synthetic.as_raw_rows(generated, F.lit(last_seq), dt.datetime(2026, 1, 15))
         as_raw.write.mode("append").parquet(raw_path)
     return plan.select("source_name", "real_rows", "generated_rows", "first_index")
