@@ -105,13 +105,15 @@ def classify_categories(raw: DataFrame, as_of="2026-01-15") -> DataFrame:
 # --- salaries --------------------------------------------------------------------
 
 SALARY_CATEGORICALS = ["job_category", "experience_level", "employment_type", "location", "source_name"]
+# The level standing for a missing attribute (ML metadata rejects empty names).
+MISSING_LEVEL = "(missing)"
 
 
 def salary_features(jobs: DataFrame) -> DataFrame:
-    """The model's job attributes (NULL as ''), the midpoint as DOUBLE, and `is_holdout`."""
+    """The model's job attributes (NULL or empty as one missing level), the midpoint as DOUBLE, and `is_holdout`."""
     return jobs.select(
         "job_id",
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in SALARY_CATEGORICALS],
+        *[F.when(F.col(c) != "", F.col(c)).otherwise(F.lit(MISSING_LEVEL)).alias(c) for c in SALARY_CATEGORICALS],
         F.col("salary_avg").cast("double").alias("salary_avg"),
         F.col("job_id").rlike("[08]$").alias("is_holdout"),
     )

@@ -105,3 +105,9 @@ def test_salary_estimator_beats_category_means(spark, medium):
         F.min("predicted_salary"),
     ).first()
     assert mae <= 0.9 * base and low > 0
+
+
+def test_salary_estimator_handles_missing_attributes(spark, data_dir):
+    jobs = Tables(spark, os.path.join(data_dir, "odd")).jobs
+    est = models.estimate_salaries(jobs)
+    assert est.count() > 0 and est.where(F.col("predicted_salary") <= 0).count() == 0
