@@ -51,7 +51,10 @@ def clean_postings_table(spark: SparkSession, raw: DataFrame, output_dir: str, a
     rows_in = Observation("raw_rows")
     rows_out = Observation("cleaned_rows")
     observed = raw.observe(rows_in, F.count(F.lit(1)).alias("n"))
-    cleaned = dedupe.clean_postings(observed, as_of).observe(rows_out, F.count(F.lit(1)).alias("n"))
+    # Cleaned rows are stored once, so the deduplication steps (which read them
+    # twice: once for the winners, once for the rows) do not clean twice.
+    keyed = write_parquet(clean.with_duplicate_key(clean.clean_rows(observed, as_of)), new_run_dir(spark, "clean_postings_rows"))
+    cleaned = clean.finish_cleaned(dedupe.dedupe_keyed(keyed)).observe(rows_out, F.count(F.lit(1)).alias("n"))
     result = write_parquet(cleaned, output_dir)
     removed = rows_in.get["n"] - rows_out.get["n"]
     log.info("cleaned %d raw rows into %d postings (%d duplicates removed)", rows_in.get["n"], rows_out.get["n"], removed)
