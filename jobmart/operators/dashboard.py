@@ -166,14 +166,23 @@ def salary_rollup(jobs: DataFrame) -> DataFrame:
 def skill_cooccurrence(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
     """Job counts for every pair of skills sharing a job, with their Jaccard index.
 
-    Pairs are formed within one job's skills, which the dictionary bounds, and
-    counted with map-side partial aggregation.
+    Each job's skills (a set the skill dimension bounds) are gathered into one
+    sorted array and paired inside the row, so no self-join shuffles pairs;
+    pair counts are then one partially aggregated grouping.
     """
     named = job_skills.select("job_id", "skill_id").join(skills.select("skill_id", "skill_name"), "skill_id")
     per_job = named.select("job_id", F.col("skill_name").alias("skill")).distinct()
-    a = per_job.withColumnRenamed("skill", "skill_a")
-    b = per_job.withColumnRenamed("skill", "skill_b")
-    pairs = a.join(b, "job_id").where(F.col("skill_a") < F.col("skill_b"))
+    sets = per_job.groupBy("job_id").agg(F.array_sort(F.collect_set("skill")).alias("s"))
+    s_col = F.col("s")
+    in_row = F.flatten(
+        F.transform(
+            s_col,
+            lambda x, i: F.transform(
+                F.slice(s_col, i + 2, F.size(s_col)), lambda y: F.struct(x.alias("skill_a"), y.alias("skill_b"))
+            ),
+        )
+    )
+    pairs = sets.select(F.explode_outer(in_row).alias("p")).where(F.col("p").isNotNull()).select("p.*")
     both = pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("jobs_both"))
     singles = per_job.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
     sa = singles.select(F.col("skill").alias("skill_a"), F.col("n").alias("jobs_a"))
@@ -260,3 +269,18 @@ def approx_salary_percentiles(jobs: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("_p")[1].alias("p50"),
         F.col("_p")[2].alias("p90"),
     )
+
+
+def skill_pair_lift(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
+    """Skill pairs ranked by lift: how much more often they share a job than if independent.
+
+    lift = jobs_both * jobs / (jobs_a * jobs_b), with `jobs` the distinct tagged
+    jobs; 1 means independent, above 1 asked for together.
+    """
+    pairs = skill_cooccurrence(job_skills, skills)
+    named = job_skills.select("job_id", "skill_id").join(skills.select("skill_id"), "skill_id")
+    total = named.agg(F.count_distinct("job_id").alias("n")).first()["n"]
+    lift = F.col("jobs_both") * F.lit(total) / (F.col("jobs_a") * F.col("jobs_b"))
+    return pairs.select("skill_a", "skill_b", "jobs_both", "jobs_a", "jobs_b", lift.alias("lift")).orderBy(
+        F.desc("lift"), F.desc("jobs_both"), "skill_a", "skill_b"
+    )

@@ -284,3 +284,9 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_estimator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated salary midpoints for hold-out jobs and jobs without one."""
     return models.estimate_salaries(_open(spark, tables_dir).jobs)
+
+
+def skill_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill pairs ranked by how much more often they share a job than chance."""
+    t = _open(spark, tables_dir)
+    return dashboard.skill_pair_lift(t.job_skills, t.skills)

@@ -111,3 +111,28 @@ def test_salary_estimator_handles_missing_attributes(spark, data_dir):
     jobs = Tables(spark, os.path.join(data_dir, "odd")).jobs
     est = models.estimate_salaries(jobs)
     assert est.count() > 0 and est.where(F.col("predicted_salary") <= 0).count() == 0
+
+
+def test_skill_pairs_match_brute_force(tables):
+    from itertools import combinations
+
+    from jobmart.operators import dashboard
+
+    names = {r["skill_id"]: r["skill_name"] for r in tables.skills.collect()}
+    per_job = {}
+    for r in tables.job_skills.collect():
+        if r["skill_id"] in names:
+            per_job.setdefault(r["job_id"], set()).add(names[r["skill_id"]])
+    both, single = {}, {}
+    for s in per_job.values():
+        for x in s:
+            single[x] = single.get(x, 0) + 1
+        for a, b in combinations(sorted(s), 2):
+            both[(a, b)] = both.get((a, b), 0) + 1
+    got = {(r["skill_a"], r["skill_b"]): r for r in dashboard.skill_pair_lift(tables.job_skills, tables.skills).collect()}
+    assert set(got) == set(both)
+    n = len(per_job)
+    for (a, b), k in both.items():
+        r = got[(a, b)]
+        assert r["jobs_both"] == k and r["jobs_a"] == single[a] and r["jobs_b"] == single[b]
+        assert abs(r["lift"] - k * n / (single[a] * single[b])) < 1e-9
