@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.aggregates import distinct_with_null, exact_mean, ratio
+from jobmart.functions.aggregates import distinct_with_null, exact_mean, explode_pairs, ratio
 from jobmart.operators.exploration import rank_rows
 from jobmart.operators.summaries import job_skill_rows, location_summary, named_pairs, salary_by_skill
 
@@ -173,16 +173,7 @@ def skill_cooccurrence(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
     named = job_skills.select("job_id", "skill_id").join(skills.select("skill_id", "skill_name"), "skill_id")
     per_job = named.select("job_id", F.col("skill_name").alias("skill")).distinct()
     sets = per_job.groupBy("job_id").agg(F.array_sort(F.collect_set("skill")).alias("s"))
-    s_col = F.col("s")
-    in_row = F.flatten(
-        F.transform(
-            s_col,
-            lambda x, i: F.transform(
-                F.slice(s_col, i + 2, F.size(s_col)), lambda y: F.struct(x.alias("skill_a"), y.alias("skill_b"))
-            ),
-        )
-    )
-    pairs = sets.select(F.explode_outer(in_row).alias("p")).where(F.col("p").isNotNull()).select("p.*")
+    pairs = explode_pairs(sets, "s", "skill_a", "skill_b")
     both = pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("jobs_both"))
     singles = per_job.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
     sa = singles.select(F.col("skill").alias("skill_a"), F.col("n").alias("jobs_a"))
