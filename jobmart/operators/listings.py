@@ -25,19 +25,6 @@ from jobmart.session import ship_library
 
 MAX_CARDS_PER_PAGE = rules.CARDS_PER_PAGE
 
-# Card-text label guesses: first rule with a contained keyword wins.
-CARD_EMPLOYMENT_RULES = [
-    ("Internship", ["intern"]),
-    ("Part-time", ["part-time", "part time"]),
-    ("Contract", ["contract", "consultant", "consultancy"]),
-    ("Freelance", ["freelance"]),
-]
-CARD_EXPERIENCE_RULES = [
-    ("Internship", ["intern"]),
-    ("Entry level", ["fresh graduate", "entry level", "junior"]),
-    ("Senior level", ["senior", "manager", "head of"]),
-]
-
 SELECTOR_FIELDS = {
     "card": "card_selectors",
     "title": "title_selectors",
@@ -219,8 +206,8 @@ def postings_from_pages(gated: DataFrame) -> DataFrame:
         "company_name",
         "location",
         "salary",
-        first_rule(text, CARD_EMPLOYMENT_RULES, "Not specified").alias("employment_type"),
-        first_rule(text, CARD_EXPERIENCE_RULES, "Not specified").alias("experience_level"),
+        first_rule(text, rules.CARD_EMPLOYMENT_KEYWORDS, rules.CARD_DEFAULT).alias("employment_type"),
+        first_rule(text, rules.CARD_EXPERIENCE_KEYWORDS, rules.CARD_DEFAULT).alias("experience_level"),
         F.lit("Not specified").alias("job_category"),
         "job_description",
         F.lit("").alias("skills"),
