@@ -161,21 +161,33 @@ def parse_date_posted(c: Column | str, as_of: dt.date | str = "2026-01-15") -> C
     Rules, first applicable wins: an absolute date (ISO first, offsets taken to
     UTC); 'N day'; 'N month' as 30 days each; 'today' or 'just posted';
     'yesterday'.
+
+    The cleaned text is bound once per row (a one-element transform) so the
+    many format tests below read it instead of re-cleaning it each time.
     """
-    text = clean_text(c, None)
-    as_of_col = F.to_date(F.lit(str(as_of)))
+    return _once(clean_text(c, None), lambda text: _date_from_text(text, F.to_date(F.lit(str(as_of)))))
+
+
+def _once(value: Column, body) -> Column:
+    """`body(v)` with `value` computed once and bound to `v`."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _date_from_text(text: Column, as_of_col: Column) -> Column:
     absolute = F.coalesce(
         F.to_date(_iso_timestamp(text, ISO_DATE_OR_TIME)),
         *[F.when(text.rlike(shape), F.try_to_date(text, fmt)) for fmt, shape in DATE_FORMATS],
     )
-    lowered = F.lower(text)
+    return F.coalesce(absolute, _once(F.lower(text), lambda lowered: _relative_date(lowered, as_of_col)))
+
+
+def _relative_date(lowered: Column, as_of_col: Column) -> Column:
     days = F.regexp_extract(lowered, r"([0-9]+)\s+day", 1)
     months = F.regexp_extract(lowered, r"([0-9]+)\s+month", 1)
     days_n = _bounded_int(days)
     months_n = _bounded_int(months)
     return (
-        F.when(absolute.isNotNull(), absolute)
-        .when(days != "", F.when(days_n.isNotNull(), F.date_sub(as_of_col, days_n)))
+        F.when(days != "", F.when(days_n.isNotNull(), F.date_sub(as_of_col, days_n)))
         .when(months != "", F.when(months_n.isNotNull(), F.date_sub(as_of_col, months_n * 30)))
         .when(lowered.contains("today") | lowered.contains("just posted"), as_of_col)
         .when(lowered.contains("yesterday"), F.date_sub(as_of_col, 1))
