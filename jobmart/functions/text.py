@@ -37,11 +37,13 @@ def collapse_ws(c: Column | str) -> Column:
 
 def clean_text(c: Column | str, default: str | None = "Not specified") -> Column:
     """Collapsed, trimmed text; NULL or blank becomes `default`."""
-    cleaned = collapse_ws(c)
-    blank_to_null = F.when(cleaned != "", cleaned)
-    if default is None:
-        return blank_to_null
-    return F.coalesce(blank_to_null, F.lit(default))
+    # The collapsed text is bound once (a one-element transform) because it is
+    # both tested and returned; long descriptions would otherwise be collapsed twice.
+    def keep(cleaned: Column) -> Column:
+        blank_to_null = F.when(cleaned != "", cleaned)
+        return blank_to_null if default is None else F.coalesce(blank_to_null, F.lit(default))
+
+    return F.element_at(F.transform(F.array(collapse_ws(c)), keep), 1)
 
 
 def is_blank(c: Column | str) -> Column:
