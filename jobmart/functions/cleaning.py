@@ -74,16 +74,19 @@ def normalize_location(
     The alias found at the lowest position wins and ties go to the earlier
     alias, which is exactly how a regex alternation in list order behaves.
     """
-    text = F.lower(strip_chars(clean_text(c, default), ", "))
     alternation = "(" + "|".join(_regex_escape(a) for a, _ in aliases) + ")"
-    matched = F.regexp_extract(text, alternation, 1)
     lookup = F.create_map(*[x for a, p in aliases for x in (F.lit(a), F.lit(p))])
-    return (
-        F.when(text.contains("remote"), F.lit(rules.REMOTE_LOCATION))
-        .when(text.contains("multiple provinces"), F.lit(rules.MULTIPLE_LOCATION))
-        .when(matched != "", F.element_at(lookup, matched))
-        .otherwise(F.lit(default))
-    )
+
+    def place(text: Column) -> Column:
+        matched = F.regexp_extract(text, alternation, 1)
+        return (
+            F.when(text.contains("remote"), F.lit(rules.REMOTE_LOCATION))
+            .when(text.contains("multiple provinces"), F.lit(rules.MULTIPLE_LOCATION))
+            .otherwise(F.coalesce(F.element_at(lookup, matched), F.lit(default)))
+        )
+
+    # The lowered text is bound once per row, as every branch reads it.
+    return _once(F.lower(strip_chars(clean_text(c, default), ", ")), place)
 
 
 def _regex_escape(s: str) -> str:
