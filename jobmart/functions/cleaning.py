@@ -37,7 +37,10 @@ def standardize_title(c: Column | str, acronyms: list[tuple[str, str]] = rules.T
     NULL or blank gives 'Not Specified' (the default is title-cased too); a
     title of only separators gives 'Not specified'.
     """
-    text = strip_chars(clean_text(c), " -|")
+    return _once(strip_chars(clean_text(c), " -|"), lambda text: _title_case(text, acronyms))
+
+
+def _title_case(text: Column, acronyms: list[tuple[str, str]]) -> Column:
     runs = F.regexp_extract_all(text, F.lit(f"[{CASED}]+|[^{CASED}]+"), 0)
     cased = F.array_join(
         F.transform(
