@@ -28,3 +28,30 @@ def chunks(starts: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, i
         last = max(first + 1, int(np.searchsorted(starts, starts[first] + size, "right")) - 1)
         yield first, min(last, count)
         first = min(last, count)
+
+
+class WordIds(dict):
+    """Token ids of words as little-endian bytes, encoded when first met.
+
+    Words come back all the time, but their number has no bound: the last `kept`
+    words and those used again among the `kept` before stay.  Long words don't.
+    """
+
+    longest = 64
+
+    def __init__(self, kept: int):
+        self.kept, self.older = kept, {}
+
+    def encode_word(self, word: str) -> bytes:
+        raise NotImplementedError
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = self.encode_word(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.kept:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids

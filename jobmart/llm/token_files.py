@@ -14,37 +14,42 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.packing import pack, unpack
+from jobmart.llm.texts import WordIds
 from jobmart.session import ship_library
 
 END_ID = 1
 SEGMENT_IDS = 1 << 20
-# Words whose ids each worker keeps; longer words aren't kept.
-KEPT_WORDS, KEPT_LENGTH = 400_000, 64
+KEPT_WORDS = 250_000
 # White space for Python, not for the tokenizer: a text with it is encoded in one piece.
 _separators = re.compile("[\x1c-\x1f]")
+# Letters whose lower case is one character below 256, then marks: two pieces to the tokenizer.
+_simple = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
 
 SEGMENTS = "segment long, first_id long, n_ids long, doc_ids array<long>, doc_lengths array<long>, block_starts array<long>, blocks binary"
 
 
-class _Words(dict):
-    """Ids of words as little-endian bytes, encoded when first met."""
-
+class _Words(WordIds):
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__(KEPT_WORDS)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        letters = filter(str.isalpha, map(chr, range(256)))
+        self.byte_letters = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters if c == c.lower()})
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def encode_word(self, word: str) -> bytes:
+        """As `encode`, past the costly normalising and splitting where a word plainly needs none."""
+        found = _simple.fullmatch(word)
+        if not found:
+            return self.encode(word)
+        letters, marks = found[1].lower(), found[2]
+        if letters != word:
+            return self[letters] + (self[marks] if marks else b"")
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters.translate(self.byte_letters))], "<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=1)
