@@ -13,12 +13,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.llm.texts import WordIds
 from jobmart.session import ship_library
 
 # How a text splits into pieces that are encoded by themselves.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-# Words whose ids each worker keeps; longer ones aren't kept.
-KEPT_WORDS, KEPT_LENGTH = 300_000, 64
+KEPT_WORDS = 150_000
 LONG_PIECE = 256
 # A space with white space on both sides belongs to a longer run, where words can't be cut apart.
 _space_run = re.compile(r"\s \s")
@@ -72,25 +72,31 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Encoded(dict):
-    """Ids of words as little-endian bytes, merged when first met; `lead` stands before each."""
+class _Encoded(WordIds):
+    """`lead` stands before each word."""
 
-    def __init__(self, ranks: dict[bytes, int], lead: str):
-        self.ranks, self.lead, self.pieces = ranks, lead, regex.compile(SPLIT)
+    def __init__(self, ranks: dict[bytes, int], lead: str = "", plain: _Encoded | None = None):
+        super().__init__(KEPT_WORDS)
+        self.ranks, self.lead, self.plain, self.pieces = ranks, lead, self if plain is None else plain, regex.compile(SPLIT)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array([i for piece in self.pieces.findall(self.lead + word) for i in merge(piece.encode(), self.ranks)], "<u4").tobytes()
-        if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def encode_word(self, word: str) -> bytes:
+        """Words that differ only in marks or a line end share the ids of what they have in common."""
+        if word.isalpha():
+            return np.array(merge((self.lead + word).encode(), self.ranks), "<u4").tobytes()
+        bare = word.rstrip(".,;:!?")
+        if bare != word and bare and bare[-1].isalnum():
+            return self[bare] + self.plain[word[len(bare) :]]
+        line, end, rest = word.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return self[line] + self.plain[end] + self.plain[rest]
+        return np.array([i for piece in self.pieces.findall(self.lead + word) for i in merge(piece.encode(), self.ranks)], "<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=1)
 def _encoders(lines: str) -> tuple[_Encoded, _Encoded]:
     ranks = load_ranks(lines)
-    return _Encoded(ranks, ""), _Encoded(ranks, " ")
+    plain = _Encoded(ranks)
+    return plain, _Encoded(ranks, " ", plain)
 
 
 @functools.lru_cache(maxsize=1)
