@@ -80,7 +80,9 @@ def _settle(mixed: DataFrame) -> DataFrame:
     gaps = mixed.groupBy("number").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
     left = F.abs(F.abs("gap") - F.col("size"))
     open_rows = F.when(F.col("gap") > 0, F.col("copies") < MAX_COPIES).otherwise(F.col("copies") > 0) & (left < F.abs("gap"))
-    chosen = mixed.join(gaps, "number").where(open_rows).groupBy("number").agg(F.min_by("id", F.struct(left, F.xxhash64("id"), "id")).alias("chosen"), F.first(F.signum("gap")).alias("step"))
+    # Of documents alike in size and copies one will do, so that few rows of a source meet.
+    alike = mixed.groupBy("number", "size", "copies").agg(F.min("id").alias("id"))
+    chosen = alike.join(gaps, "number").where(open_rows).groupBy("number").agg(F.min_by("id", F.struct(left, "id")).alias("chosen"), F.first(F.signum("gap")).alias("step"))
     changed = F.when(F.col("id") == F.col("chosen"), F.col("copies") + F.col("step").cast("int")).otherwise(F.col("copies"))
     return mixed.join(chosen, "number", "left").withColumn("copies", changed).drop("chosen", "step")
 
