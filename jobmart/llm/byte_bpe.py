@@ -13,8 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.texts import WordIds
-from jobmart.session import ship_library
+from jobmart.llm.texts import WordIds, ready_workers
 
 # How a text splits into pieces that are encoded by themselves.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
@@ -118,7 +117,7 @@ def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text", ids_col: s
     by itself and there are no special tokens; a null text counts as empty.  Distinct
     words are merged once per worker, and a text's ids are theirs in order.
     """
-    ship_library(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
@@ -131,7 +130,7 @@ def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text", ids_col: s
 
 def decode_ids(docs: DataFrame, ranks: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """`docs` with the bytes that each row's ids stand for, their tokens joined; null for null."""
-    ship_library(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")

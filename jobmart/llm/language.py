@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.llm.texts import chunks, utf8_bytes
-from jobmart.session import ship_library
+from jobmart.llm.texts import chunks, ready_workers, utf8_bytes
 
 UNKNOWN = "und"
 GRAM_BYTES = 4
@@ -70,7 +69,7 @@ def learn_languages(
     filters know no language.  Only languages, their counts and the filter's slots
     reach the driver.
     """
-    ship_library(labelled.sparkSession)
+    ready_workers(labelled.sparkSession)
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
@@ -140,6 +139,6 @@ def predict_language(filters: LanguageFilters, text: Column) -> Column:
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
     """`docs` with `lang_pred` and `score`, which replace columns of those names."""
-    ship_library(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     found = docs.withColumn("_found", predict_language(filters, F.col(text_col)))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")

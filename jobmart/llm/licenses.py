@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.session import ship_library
+from jobmart.llm.texts import ready_workers
+
 
 # Notice phrases (lower-case words between single spaces) and the licence each names.
 PHRASES = {
@@ -99,7 +100,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text", phrases: Mapping[str,
     found allows free reuse (null if nothing was found); `score`, 1 for a well
     formed tag, 0.9 for a notice, else 0.  A null text counts as empty.
     """
-    ship_library(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     wanted = {f" {phrase} ": (label, phrase in phrases) for phrase, label in {**notices, **phrases}.items()}
 
     def search() -> ahocorasick.Automaton:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.rows import pair_blocks
+from jobmart.llm.texts import ready_workers
 from jobmart.llm.vectors import common_width, learn_centres, matrix, sample_matrix, usable_vectors
-from jobmart.session import checkpoint_dir, ship_library
+from jobmart.session import checkpoint_dir
 
 CELL_ROWS = 2_000
 MAX_CENTRES = 64
@@ -60,7 +61,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col:
     that of a full comparison.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    ready_workers(spark)
     checkpoint_dir(spark)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
     width = common_width(rows, "vector")

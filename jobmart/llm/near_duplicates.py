@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.rows import pair_blocks
-from jobmart.llm.texts import chunks, utf8_bytes
+from jobmart.llm.texts import chunks, ready_workers, utf8_bytes
 from jobmart.operators.components import connected_components
-from jobmart.session import checkpoint_dir, ship_library
+from jobmart.session import checkpoint_dir
 
 BAND_ROWS = 8
 # Share of linked pairs that may fall into no common bucket.
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
        All pairs of a bucket are in one family, whichever member was its smallest.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    ready_workers(spark)
     checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = texts.select("id", _signatures(words, similarity)("text").alias("s")).select("id", "s.*").checkpoint()

@@ -7,8 +7,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from jobmart.session import ship_library
 
 CHUNK_BYTES = 2_000_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+MOST_BATCH_ROWS = 1_000
+
+
+def ready_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and have texts reach their Python workers in small batches.
+
+    Spark's usual 10,000 rows of long texts, with the arrays made from them, would
+    take several hundred megabytes in each worker.
+    """
+    ship_library(spark)
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= MOST_BATCH_ROWS:
+        spark.conf.set(BATCH_ROWS, str(MOST_BATCH_ROWS))
 
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

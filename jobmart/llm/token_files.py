@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.packing import pack, unpack
-from jobmart.llm.texts import WordIds
-from jobmart.session import ship_library
+from jobmart.llm.texts import WordIds, ready_workers
 
 END_ID = 1
 SEGMENT_IDS = 1 << 20
@@ -70,7 +69,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
     Spark commits files as tasks end, so a lost executor leaves none half-written.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    ready_workers(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
     end = np.array([END_ID], "<u4").tobytes()
 
@@ -110,7 +109,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     `start` counts the ids of all documents before it; `ids` are its own as
     little-endian unsigned 32-bit integers.
     """
-    ship_library(spark)
+    ready_workers(spark)
     segments = spark.read.schema(SEGMENTS).parquet(path)
     part = F.shiftright("segment", 32)
     # One row per file.

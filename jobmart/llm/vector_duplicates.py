@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.rows import pair_blocks
+from jobmart.llm.texts import ready_workers
 from jobmart.llm.vectors import common_width, learn_centres, matrix, sample_matrix
 from jobmart.operators.components import connected_components
-from jobmart.session import checkpoint_dir, ship_library
+from jobmart.session import checkpoint_dir
 
 CELL_ROWS = 8_000
 MAX_CELLS = 1_024
@@ -46,7 +47,7 @@ def vector_near_duplicates(vectors: DataFrame, similarity: float = 0.93, id_col:
     matrix product and returns counts and one edge per vector, never pairs.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    ready_workers(spark)
     checkpoint_dir(spark)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     width = common_width(rows, "vector")
