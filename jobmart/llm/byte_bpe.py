@@ -17,7 +17,7 @@ from jobmart.llm.texts import WordIds, ready_workers
 
 # How a text splits into pieces that are encoded by themselves.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-KEPT_WORDS = 150_000
+KEPT_WORDS = 100_000
 LONG_PIECE = 256
 # A space with white space on both sides belongs to a longer run, where words can't be cut apart.
 _space_run = re.compile(r"\s \s")

@@ -45,7 +45,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     """A 64-bit hash of each lower-cased word, and where each text's words start (with the end)."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    up, down = _powers(1 << max(21, int(len(data) - 1).bit_length()))
+    up, down = _powers(1 << max(19, int(len(data) - 1).bit_length()))
     letter = ~_SPACE[data]
     begins, ends = letter.copy(), letter.copy()
     begins[1:] &= ~letter[:-1]
@@ -89,7 +89,7 @@ def _band_count(similarity: float) -> int:
 @functools.lru_cache(maxsize=2)
 def _donors(bins: int) -> np.ndarray:
     """For each attempt, the bin from which an empty bin borrows its value."""
-    return np.random.default_rng(bins).integers(0, bins, (64 * bins, bins), np.int32)
+    return np.random.default_rng(bins).integers(0, bins, (8 * bins, bins), np.int32)
 
 
 def _bands(sets: list[np.ndarray], bands: int) -> np.ndarray:

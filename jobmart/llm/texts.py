@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from jobmart.session import ship_library
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 MOST_BATCH_ROWS = 1_000
 
