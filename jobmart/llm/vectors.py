@@ -22,7 +22,7 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray,
         column = column.combine_chunks()
     usable = pc.fill_null(pc.list_value_length(column), -1).to_numpy(zero_copy_only=False) == width
     rows = np.zeros((len(column), width))
-    rows[usable] = column.filter(pa.array(usable)).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    rows[usable] = column.filter(pa.array(usable)).flatten().to_numpy(zero_copy_only=False).reshape(int(usable.sum()), width)
     usable &= np.isfinite(rows).all(axis=1) & rows.any(axis=1)
     rows[~usable] = 0
     return rows, usable
