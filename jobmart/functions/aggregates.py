@@ -20,9 +20,9 @@ def exact_mean(c: Column | str) -> Column:
 
 
 def distinct_with_null(c: Column | str) -> Column:
-    """Distinct values, counting NULL as one more value when present."""
+    """Distinct values, counting NULL as one more value when present; 0 for no rows."""
     c = col_or_name(c)
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def ratio(num: Column, den: Column) -> Column:

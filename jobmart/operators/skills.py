@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart import rules
 from jobmart.functions.skills import searched_text, tag_skills
 from jobmart.operators.partitioning import spread
 from jobmart.operators.summaries import export_skill_dimension
@@ -65,18 +64,3 @@ def export_skill_bridge(pairs: DataFrame) -> DataFrame:
     dims = export_skill_dimension(pairs.select("skill").distinct())
     numbered = pairs.distinct().join(dims.withColumnRenamed("skill_name", "skill"), "skill", "inner")
     return numbered.select("job_id", "skill_id", "skill").orderBy("skill", "job_id")
-
-
-def skills_in_id_order(jobs: DataFrame, pairs: DataFrame, skills_dim: DataFrame) -> DataFrame:
-    """Adds `skills`: a job's pair names '; '-joined in `skill_id` order, NULL when none.
-
-    Names are collected per job, which the skill dictionary bounds.
-    """
-    ranked = pairs.join(skills_dim.select(F.col("skill_name").alias("skill"), "skill_id"), "skill", "left")
-    per_job = ranked.groupBy("job_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_set(F.struct("skill_id", "skill"))), lambda s: s["skill"]), "; ").alias("skills")
-    )
-    return jobs.join(per_job, "job_id", "left")
-
-
-DICTIONARY_ORDER = {name: i + 1 for i, name in enumerate(rules.SKILL_NAMES)}

@@ -23,7 +23,7 @@ def quarantine_reason(batch: DataFrame) -> F.Column:
     too_big = F.lit(False)
     for c in SALARY_COLUMNS:
         v = F.col(c).cast("double")
-        too_big = too_big | F.coalesce(_finite(v) & (F.abs(v) >= SALARY_LIMIT), F.lit(False))
+        too_big = too_big | F.coalesce(_finite(v) & (F.abs(F.round(v, 2)) >= SALARY_LIMIT), F.lit(False))
     return (
         F.when(F.col("job_id").isNull(), F.lit("job_id_null"))
         .when(F.col("job_title").isNull(), F.lit("job_title_null"))

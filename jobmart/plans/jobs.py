@@ -173,12 +173,12 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def validate_raw_postings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List each raw row's rule failures; write the quarantine and the passing rows."""
+    """List each raw row's rule failures; write the failing rows with their rules, and the passing rows."""
     out = _out(spark, "validate_raw_postings", output_dir)
     raw = _open(spark, tables_dir).raw_jobs
     failures = write_parquet(validation.raw_rule_failures(raw), os.path.join(out, "failures"))
-    failed = failures.select("_seq").distinct()
-    write_parquet(raw.join(failed, "_seq", "left_semi"), os.path.join(out, "quarantine"))
+    failed = failures.groupBy("_seq").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    write_parquet(raw.join(failed, "_seq"), os.path.join(out, "quarantine"))
     write_parquet(raw.join(failed, "_seq", "left_anti"), os.path.join(out, "passing"))
     return failures
 
