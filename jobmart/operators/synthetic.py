@@ -1,11 +1,10 @@
 """Deterministic stand-in raw postings, and padding boards to a quota with them.
 
 Generated rows are built from `spark.range`, so any number of them is
-produced in parallel without passing through the driver.  Row `i` of board
-position `s` picks its template, company and location by fixed index
-arithmetic, varies title and salary by `i`, and gets the id
-`SAMPLE-<BOARD-SLUG>-<i>` (at least five digits), so the same arguments
-always give the same rows.
+produced in parallel without passing through the driver.  Each field of a row
+is chosen by a hash of its board, its number and the field's name, so the same
+arguments always give the same rows and fields vary independently.  Ids are
+`SAMPLE-<BOARD-SLUG>-<i>` (at least five digits).
 """
 
 from __future__ import annotations
@@ -18,66 +17,33 @@ from pyspark.sql import functions as F
 
 from jobmart.schemas import RAW_JOBS, RAW_TEXT_COLUMNS
 
-# Stand-in roles: title, category, monthly USD range, employment type,
-# experience level, daily tools and a soft skill for the description.
-TEMPLATES = [
-    ("Accountant", "Accounting / Finance", 450, 900, "Full-time", "Mid level", "bookkeeping, tax filings and monthly closing", "accuracy"),
-    ("Sales Executive", "Sales / Marketing", 350, 800, "Full-time", "Entry level", "lead generation, client visits and CRM updates", "persuasion"),
-    ("IT Support Officer", "Information Technology", 400, 850, "Full-time", "Mid level", "network support, Windows setup and hardware checks", "patience"),
-    ("HR Officer", "Human Resources", 450, 950, "Full-time", "Mid level", "recruitment, payroll records and staff onboarding", "discretion"),
-    ("Customer Service Agent", "Customer Service", 300, 600, "Full-time", "Entry level", "phone support, complaint handling and service reports", "empathy"),
-    ("Logistics Coordinator", "Logistics / Supply Chain", 400, 850, "Full-time", "Mid level", "shipment tracking, warehouse stock and inventory counts", "planning"),
-    ("English Teacher", "Education / Training", 500, 1100, "Part-time", "Mid level", "lesson planning, classroom teaching and progress reports", "clarity"),
-    ("Front Office Agent", "Hospitality / Tourism", 300, 550, "Full-time", "Entry level", "guest check-in, bookings and guest service", "friendliness"),
-    ("Graphic Designer", "Creative / Design", 400, 900, "Full-time", "Mid level", "Photoshop, Illustrator and social media artwork", "creativity"),
-    ("Project Officer", "NGO / Development", 600, 1300, "Contract", "Mid level", "project planning, donor reports and monitoring data", "coordination"),
-    ("Staff Nurse", "Healthcare", 350, 800, "Full-time", "Mid level", "patient care, health records and shift handover", "care"),
-    ("Admin Assistant", "Administration", 300, 600, "Full-time", "Entry level", "filing, Microsoft Office and meeting notes", "organization"),
+# Invented roles: title, category, usual monthly pay in USD, and two tasks.
+ROLES = [
+    ("Payroll Clerk", "Accounting / Finance", 480, "check time sheets", "pay out wages every fortnight"),
+    ("Market Stall Promoter", "Sales / Marketing", 320, "hand out tasters", "note what shoppers ask for"),
+    ("Web Developer", "Information Technology", 950, "build booking forms in JavaScript", "keep the SQL database tidy"),
+    ("Recruiter", "Human Resources", 620, "screen applicants by phone", "arrange trial days"),
+    ("Night Desk Operator", "Customer Service", 340, "answer calls after dark", "log every fault that callers report"),
+    ("Forklift Driver", "Logistics / Supply Chain", 390, "unload lorries", "count pallets before each shift ends"),
+    ("Maths Tutor", "Education / Training", 560, "teach small evening groups", "mark weekly exercises"),
+    ("Breakfast Cook", "Hospitality / Tourism", 330, "prepare noodles from five o'clock", "order eggs and herbs"),
+    ("Video Editor", "Creative / Design", 610, "cut short clips", "add subtitles in two languages"),
+    ("Well Surveyor", "NGO / Development", 780, "test village pumps", "map dry wells"),
+    ("Midwife", "Healthcare", 520, "visit mothers at home", "keep birth records"),
+    ("Archive Keeper", "Administration", 310, "scan old contracts", "label shelves"),
 ]
-COMPANIES = [
-    "Angkor Trading Co., Ltd.",
-    "Mekong Microfinance Plc.",
-    "Tonle Logistics",
-    "Sunrise Hotel Group",
-    "Riverside Clinic",
-    "Khmer Digital Studio",
-    "Capital Retail Mart",
-    "Green Fields NGO",
-    "Bayon Software",
-    "Lotus Education Centre",
-]
-LOCATIONS = ["Phnom Penh", "Siem Reap", "Battambang", "Sihanoukville", "Kampot", "Kandal", "Takeo", "Remote, Cambodia"]
-TITLE_PREFIXES = ["", "", "Senior", "Junior"]
-TITLE_SUFFIXES = ["", "(Full-time)", "- Head Office"]
-TITLE_FOCUS = ["", "Retail", "Corporate", "Field"]
-CONTEXTS = ["branch operations", "head office reporting", "customer growth", "regional expansion", "process improvement"]
-REQUIREMENTS = ["English communication", "Khmer communication", "Excel reporting", "time management", "team collaboration"]
-
-
-def _pick(values: list, index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), (index % len(values)).cast("int") + 1)
-
-
-def _with_variant(title: Column, part: Column, joiner: str, at_start: bool) -> Column:
-    low_title, low_part = F.lower(title), F.lower(part)
-    present = low_title.startswith(low_part) if at_start else low_title.contains(low_part)
-    combined = F.concat(part, F.lit(joiner), title) if at_start else F.concat(title, F.lit(joiner), part)
-    return F.when((part != "") & ~present, combined).otherwise(title)
+# Level, words put before the title, and pay relative to the usual.
+LEVELS = [("Entry level", "Trainee", 0.7), ("Mid level", "", 1.0), ("Senior level", "Lead", 1.6)]
+HOURS = ["Full-time", "Full-time", "Part-time", "Contract"]
+EMPLOYERS = ["Blue Heron Foods", "Palm Gate Clinic", "Red Kite Couriers", "Stone Bridge School", "Two Rivers Print", "White Egret Inn", "Yellow Lamp Studio"]
+PLACES = ["Phnom Penh", "Phnom Penh", "Siem Reap", "Battambang", "Kampot", "Kratie", "Pursat", "Remote"]
+OFFERS = ["Lunch is free.", "We repay bus fares.", "You get your own laptop.", "Every second Saturday is off.", "Training takes two weeks."]
 
 
-def title_variant(base: Column, i: Column) -> Column:
-    np_, ns = len(TITLE_PREFIXES), len(TITLE_SUFFIXES)
-    title = _with_variant(base, _pick(TITLE_PREFIXES, i), " ", at_start=True)
-    title = _with_variant(title, _pick(TITLE_SUFFIXES, F.floor(i / np_)), " ", at_start=False)
-    return _with_variant(title, _pick(TITLE_FOCUS, F.floor(i / (np_ * ns))), " - ", at_start=False)
-
-
-def salary_variant(lo: Column, hi: Column, i: Column, s: Column) -> Column:
-    """'$min - $max per month', the base range scaled by 0.84-1.18, rounded half-even to tens."""
-    factor = F.lit(0.84) + ((i * 11 + s * 7) % 35) / 100
-    low = F.greatest(F.lit(150), (F.bround(lo * factor / 10, 0) * 10).cast("long"))
-    high = F.greatest(low + 100, (F.bround(hi * factor / 10, 0) * 10).cast("long"))
-    return F.format_string("$%s - $%s per month", F.format_number(low, 0), F.format_number(high, 0))
+def _choice(values: list, field: str) -> Column:
+    """One of `values`, by a hash of the row and the field's name."""
+    options = F.array(*[F.struct(*map(F.lit, v)) if isinstance(v, tuple) else F.lit(v) for v in values])
+    return F.element_at(options, (F.pmod(F.xxhash64("source_name", "i", F.lit(field)), F.lit(len(values))) + 1).cast("int"))
 
 
 def board_slug(name: Column) -> Column:
@@ -86,34 +52,28 @@ def board_slug(name: Column) -> Column:
 
 def _rows(ids: DataFrame, as_of: dt.date) -> DataFrame:
     """Generated raw columns from (i, s, source_name) rows."""
-    i, s = F.col("i"), F.col("s")
-    tpl = F.element_at(
-        F.array(*[F.struct(*[F.lit(v).alias(f"f{k}") for k, v in enumerate(t)]) for t in TEMPLATES]),
-        ((i * 17 + s * 11) % len(TEMPLATES)).cast("int") + 1,
-    )
-    slug = board_slug(F.col("source_name"))
-    number = F.format_string("%05d", i)
-    category = tpl["f1"]
-    description = F.concat(
-        F.lit("Work in "), F.lower(category), F.lit(" for a Cambodia-based employer. Daily work includes "),
-        tpl["f6"], F.lit(", "), _pick(CONTEXTS, i), F.lit(", and clear reporting. Candidates should show "),
-        tpl["f7"], F.lit(", "), _pick(REQUIREMENTS, i * 2), F.lit(", and the ability to work across teams."),
-    )
-    as_of_date = F.to_date(F.lit(as_of.isoformat()))
-    return ids.select(
+    chosen = ids.withColumns({"role": _choice(ROLES, "role"), "level": _choice(LEVELS, "level"), "employer": _choice(EMPLOYERS, "employer"), "place": _choice(PLACES, "place")})
+    slug, number = board_slug(F.col("source_name")), F.format_string("%05d", "i")
+    title = F.trim(F.concat_ws(" ", "level.col2", "role.col1"))
+    # Within a tenth of the usual pay, in steps of five dollars.
+    pay = F.col("role.col3") * F.col("level.col3") * (0.9 + F.pmod(F.xxhash64("source_name", "i", F.lit("pay")), F.lit(21)) / 100)
+    low = (F.round(pay / 5) * 5).cast("int")
+    description = F.format_string("%s needs a %s in %s. You %s and %s. %s", "employer", F.lower(title), "place", "role.col4", "role.col5", _choice(OFFERS, "offer"))
+    age = F.pmod(F.xxhash64("source_name", "i", F.lit("age")), F.lit(60)).cast("int")
+    return chosen.select(
         F.concat(F.lit("SAMPLE-"), F.upper(slug), F.lit("-"), number).alias("job_id"),
         "source_name",
-        title_variant(tpl["f0"], i).alias("job_title"),
-        F.element_at(F.array(*map(F.lit, COMPANIES)), ((i * 37 + s * 13) % len(COMPANIES)).cast("int") + 1).alias("company_name"),
-        F.element_at(F.array(*map(F.lit, LOCATIONS)), ((i * 29 + s * 7) % len(LOCATIONS)).cast("int") + 1).alias("location"),
-        salary_variant(tpl["f2"], tpl["f3"], i, s).alias("salary"),
-        tpl["f4"].alias("employment_type"),
-        tpl["f5"].alias("experience_level"),
-        category.alias("job_category"),
+        title.alias("job_title"),
+        F.col("employer").alias("company_name"),
+        F.col("place").alias("location"),
+        F.format_string("$%d - $%d per month", low, low + _choice([50, 100, 150, 250], "spread")).alias("salary"),
+        _choice(HOURS, "hours").alias("employment_type"),
+        F.col("level.col1").alias("experience_level"),
+        F.col("role.col2").alias("job_category"),
         description.alias("job_description"),
         F.lit("").alias("skills"),
-        F.date_format(F.date_sub(as_of_date, (i % 45).cast("int")), "yyyy-MM-dd").alias("date_posted"),
-        F.concat(F.lit("https://samples.invalid/"), slug, F.lit("/job-"), number).alias("source_url"),
+        F.date_format(F.date_sub(F.lit(as_of), age), "yyyy-MM-dd").alias("date_posted"),
+        F.concat(F.lit("https://samples.invalid/"), slug, F.lit("/"), number).alias("source_url"),
         F.lit(f"{as_of.isoformat()}T00:00:00Z").alias("scraped_at"),
         "i",
     )
