@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from jobmart import rules
 from jobmart.functions.text import collapse_ws
 from jobmart.operators.clean import clean_rows, with_duplicate_key
-from jobmart.operators.dedupe import keep_rows, surviving_seqs
+from jobmart.operators.dedupe import dedupe_keyed
 from jobmart.session import new_run_dir
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -57,7 +57,7 @@ def labelled_postings(raw: DataFrame, as_of="2026-01-15", holdout_every: int = 5
     Adds `is_holdout` for labelled rows whose `_seq` is divisible by `holdout_every`.
     """
     keyed = with_duplicate_key(clean_rows(raw, as_of))
-    kept = keep_rows(keyed, surviving_seqs(keyed)).select("_seq", "job_id", "job_title", "job_description")
+    kept = dedupe_keyed(keyed).select("_seq", "job_id", "job_title", "job_description")
     given = raw.select("_seq", collapse_ws("job_category").alias("_given")).dropDuplicates(["_seq"])
     joined = kept.join(given, "_seq", "left")
     label = F.when(F.col("_given").isin(rules.STANDARD_CATEGORIES), F.col("_given"))

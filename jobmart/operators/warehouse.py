@@ -44,10 +44,9 @@ def to_money(c: F.Column) -> F.Column:
 
 
 def latest_per_job(accepted: DataFrame) -> DataFrame:
-    """The largest-`_seq` row per job_id, as a grouped max (partial-aggregated)."""
-    others = [c for c in JOB_COLUMNS if c != "job_id"]
-    latest = accepted.groupBy("job_id").agg(F.max(F.struct("_seq", *others)).alias("_w"))
-    return latest.select("job_id", *[F.col(f"_w.{c}").alias(c) for c in others])
+    """The largest-`_seq` row per job_id with its `_seq`, as a grouped max (partial-aggregated)."""
+    others = ["_seq", *[c for c in JOB_COLUMNS if c != "job_id"]]
+    return accepted.groupBy("job_id").agg(F.max(F.struct(*others)).alias("_w")).select("job_id", "_w.*")
 
 
 def conform_jobs(df: DataFrame) -> DataFrame:

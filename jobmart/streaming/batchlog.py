@@ -6,16 +6,14 @@ written, a marker under `<root>/_committed/batch_id=<n>/`.  Readers only see
 batches up to the newest marker, so a batch is visible whole or not at all.
 
 Spark re-runs a batch with the same id and the same input after a failure;
-because every write of batch `n` overwrites its own folders, and state for
-batch `n` is read only from batches before `n`, the re-run gives the same
-result and nothing is applied twice.
+because every write of batch `n` overwrites its own folders and reads no
+other batch, the re-run gives the same result and nothing is applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jobmart.sources.fs import exists
 
@@ -38,30 +36,16 @@ class BatchLog:
         marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("committed"))
         marker.write.mode("overwrite").parquet(self.path("_committed", batch_id))
 
-    def last_committed(self, before: int | None = None) -> int:
-        """The newest committed batch id (below `before` when given), or -1."""
+    def last_committed(self) -> int:
+        """The newest committed batch id, or -1."""
         if not exists(self.spark, self.path("_committed")):
             return -1
-        markers = self.spark.read.parquet(self.path("_committed"))
-        if before is not None:
-            markers = markers.where(F.col(BATCH_COL) < before)
-        row = markers.agg(F.max(BATCH_COL).alias("m")).first()
-        return -1 if row is None or row["m"] is None else int(row["m"])
-
-    def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Rows of `table` from committed batches (only those before `before` when given)."""
-        full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-        upto = self.last_committed(before)
-        if upto < 0 or not exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path(table)).where(F.col(BATCH_COL) <= upto)
-
-    def latest(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-        """`table` as the newest committed batch (before `before`) wrote it, or None.
-
-        For tables every batch rewrites whole, such as running totals.
-        """
-        upto = self.last_committed(before)
-        if upto < 0 or not exists(self.spark, self.path(table, upto)):
-            return None
-        return self.spark.read.schema(schema).parquet(self.path(table, upto))
+        newest = self.spark.read.parquet(self.path("_committed")).agg(F.max(BATCH_COL)).first()[0]
+        return -1 if newest is None else int(newest)
+
+    def read(self, table: str) -> DataFrame:
+        """Rows of `table` from all committed batches, each with its `batch_id`."""
+        newest = self.last_committed()
+        if newest < 0:
+            raise FileNotFoundError(f"no committed batch under {self.root}")
+        return self.spark.read.parquet(self.path(table)).where(F.col(BATCH_COL) <= newest)

@@ -1,14 +1,15 @@
 """Structured Streaming versions of ingestion, cleaning, skill demand, window counts and upserts.
 
-Sources are folders that files land in (`table_stream`); Spark's file source
-takes them oldest first, which is arrival order.  Every job is checkpointed
-and restartable:
+Sources are folders that files land in (`table_stream`).  Every job is
+checkpointed and restartable:
 
 * listing ingestion is stateless per page and appends to a Parquet sink,
   whose commit log makes the output exactly-once;
-* cleaning, skill demand and upserts run each micro-batch in `foreachBatch`
-  against state kept as tables of earlier batches (`BatchLog`), so a batch
-  re-run after a failure sees the same state and rewrites the same output;
+* cleaning, skill demand and upserts append each micro-batch's prepared rows,
+  with their `_seq`, to a table of committed batches (`BatchLog`).  Which row
+  of a key holds is settled by `_seq` when the table is read, so a micro-batch
+  costs the same however long the stream has run, and results don't depend on
+  the order or grouping in which files were picked up;
 * hourly posting counts use Spark's own windowed aggregation with a
   watermark, so window state older than the lateness bound is released.
 
@@ -26,31 +27,17 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmart.functions import cleaning as C
 from jobmart.operators import listings, warehouse
 from jobmart.operators.clean import clean_rows, finish_cleaned, with_duplicate_key
-from jobmart.operators.dedupe import first_per_key, keep_rows
+from jobmart.operators.dedupe import dedupe_keyed
 from jobmart.operators.skills import with_skill_tags
-from jobmart.schemas import JOBS
 from jobmart.streaming.batchlog import BATCH_COL, BatchLog
 
-SEEN_IDS = T.StructType([T.StructField("job_id", T.StringType())])
-SEEN_KEYS = T.StructType([T.StructField("_duplicate_key", T.StringType())])
-SKILL_TOTALS = T.StructType([T.StructField("skill", T.StringType()), T.StructField("job_count", T.LongType())])
-WINDOW_COUNTS = T.StructType(
-    [
-        T.StructField("source_name", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("posting_count", T.LongType()),
-    ]
-)
-
-
-def table_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files landing in `landing_dir`, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+
+def table_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in `landing_dir`, all new ones per micro-batch unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -77,40 +64,6 @@ def start_ingest_stream(
 # --- cleaning and skill demand --------------------------------------------
 
 
-def _clean_batch(log: BatchLog, batch: DataFrame, batch_id: int, as_of, count_skills: bool) -> None:
-    spark = batch.sparkSession
-    # The cleaned batch is written once and read back, so its regex work is
-    # not repeated by the several steps below.
-    staged_path = log.path("_staged", batch_id)
-    with_duplicate_key(clean_rows(batch, as_of)).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-
-    seen_ids = log.read("seen_ids", SEEN_IDS, before=batch_id).select("job_id")
-    seen_keys = log.read("seen_keys", SEEN_KEYS, before=batch_id).select("_duplicate_key")
-
-    # Within the batch, the smallest _seq wins; across batches, earlier batches won.
-    by_id = first_per_key(staged.select("job_id", "_seq", "_duplicate_key"), ["job_id"], ["_duplicate_key"])
-    new_ids = by_id.join(seen_ids, by_id["job_id"].eqNullSafe(seen_ids["job_id"]), "left_anti")
-    by_key = first_per_key(new_ids.select("_seq", "_duplicate_key"), ["_duplicate_key"])
-    kept = by_key.join(seen_keys, "_duplicate_key", "left_anti")
-    rows = finish_cleaned(keep_rows(staged, kept.select("_seq")))
-
-    tables = {
-        "seen_ids": new_ids.select("job_id"),
-        "seen_keys": kept.select("_duplicate_key"),
-        "cleaned": rows,
-    }
-    if count_skills:
-        tagged = with_skill_tags(rows.select("job_id", "job_title", "job_category", "job_description", "skills"), True)
-        found = tagged.select(F.explode_outer("_skills").alias("skill")).where(F.col("skill").isNotNull())
-        counts = found.groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
-        previous = log.latest("skill_totals", SKILL_TOTALS, before=batch_id)
-        if previous is not None:
-            counts = counts.unionByName(previous).groupBy("skill").agg(F.sum("job_count").alias("job_count"))
-        tables["skill_totals"] = counts.select("skill", F.col("job_count").cast("long"))
-    log.write(batch_id, tables)
-
-
 def start_clean_stream(
     raw: DataFrame,
     root: str,
@@ -119,33 +72,29 @@ def start_clean_stream(
     count_skills: bool = False,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Clean and deduplicate arriving raw postings, appending kept rows under `root`.
+    """Clean arriving raw postings and append them, with their duplicate keys, under `root`.
 
-    A later row never replaces a kept one: job ids and duplicate keys already
-    kept by earlier batches are read back as state.  With `count_skills`, the
-    running count of kept postings per skill is updated every batch too.
+    With `count_skills`, each posting is also tagged with its skills, for
+    `skill_counts_table`.
     """
-    spark = raw.sparkSession
-    log = BatchLog(spark, root)
+    log = BatchLog(raw.sparkSession, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _clean_batch(log, batch, batch_id, as_of, count_skills)
+        rows = with_duplicate_key(clean_rows(batch, as_of))
+        log.write(batch_id, {"cleaned": with_skill_tags(rows, include_given_skills=True) if count_skills else rows})
 
     return _start(raw.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def cleaned_table(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned postings committed so far."""
-    log = BatchLog(spark, root)
-    if log.last_committed() < 0:
-        raise FileNotFoundError(f"no committed batch under {root}")
-    return spark.read.parquet(log.path("cleaned")).where(F.col(BATCH_COL) <= log.last_committed()).drop(BATCH_COL)
+    """The deduplicated postings of all committed batches, as the batch job would clean them."""
+    return finish_cleaned(dedupe_keyed(BatchLog(spark, root).read("cleaned")))
 
 
 def skill_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    """Current running count of kept postings per skill."""
-    latest = BatchLog(spark, root).latest("skill_totals", SKILL_TOTALS)
-    return latest if latest is not None else spark.createDataFrame([], SKILL_TOTALS)
+    """Running count of kept postings per skill, over all committed batches."""
+    kept = dedupe_keyed(BatchLog(spark, root).read("cleaned").select("_seq", "job_id", "_duplicate_key", "_skills"))
+    return kept.select(F.explode("_skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
 
 
 # --- hourly posting counts -------------------------------------------------
@@ -184,7 +133,7 @@ def start_posting_counts(
 
 def posting_counts_table(spark: SparkSession, root: str) -> DataFrame:
     """The newest count of every (board, window) written so far."""
-    updates = BatchLog(spark, root).read("window_counts", WINDOW_COUNTS)
+    updates = BatchLog(spark, root).read("window_counts")
     latest = updates.groupBy("source_name", "window_start").agg(
         F.max_by(F.struct("window_end", "posting_count"), F.col(BATCH_COL)).alias("v")
     )
@@ -194,28 +143,18 @@ def posting_counts_table(spark: SparkSession, root: str) -> DataFrame:
 # --- job upserts -------------------------------------------------------------
 
 
-def start_upsert_stream(
-    jobs: DataFrame, updates: DataFrame, root: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Merge each arriving batch of job updates into the jobs table under `root`.
-
-    The table after batch `n` is the table after the newest earlier batch (or
-    `jobs` before any) merged with batch `n`, written as one commit together
-    with the batch's quarantined rows.
-    """
-    spark = updates.sparkSession
-    log = BatchLog(spark, root)
+def start_upsert_stream(updates: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each arriving batch's newest row per job, and its quarantined rows, under `root` in one commit."""
+    log = BatchLog(updates.sparkSession, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        current = log.latest("jobs", JOBS, before=batch_id)
-        merged, rejected = warehouse.upsert_jobs(jobs if current is None else current, batch)
-        log.write(batch_id, {"jobs": merged, "quarantine": rejected})
+        accepted, rejected = warehouse.split_batch(batch)
+        log.write(batch_id, {"updates": warehouse.latest_per_job(accepted), "quarantine": rejected})
 
     return _start(updates.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
-def upserted_jobs_table(spark: SparkSession, root: str) -> DataFrame:
-    latest = BatchLog(spark, root).latest("jobs", JOBS)
-    if latest is None:
-        raise FileNotFoundError(f"no committed batch under {root}")
-    return latest
+def upserted_jobs_table(jobs: DataFrame, root: str) -> DataFrame:
+    """`jobs` with all committed updates merged in; of a job's updates, the largest `_seq` holds."""
+    merged, _ = warehouse.upsert_jobs(jobs, BatchLog(jobs.sparkSession, root).read("updates"))
+    return merged
