@@ -85,7 +85,9 @@ def _apply_filter(df: DataFrame, conditions: dict[str, object], skip: str | None
     for col, value in conditions.items():
         if col == skip:
             continue
-        if isinstance(value, (list, tuple, set, frozenset)):
+        if callable(value):
+            df = df.where(value(F.col(col)))
+        elif isinstance(value, (list, tuple, set, frozenset)):
             df = df.where(F.col(col).isin(list(value)))
         elif value is None:
             df = df.where(F.col(col).isNull())
@@ -104,8 +106,9 @@ def sliced_measures(
 ) -> DataFrame:
     """The measures per value of `group_col` under optional job and skill filters.
 
-    `job_filter` maps jobs columns to a value or a list of allowed values (a
-    conjunction, as slicers combine).  The entry- and senior-level measures
+    `job_filter` maps jobs columns to a value, a list of allowed values or a
+    function from the column to a condition, such as a range or an exclusion;
+    all must hold, as slicers combine.  The entry- and senior-level measures
     replace any condition on `experience_level` with their own.  Each grain is
     aggregated on its own and the results joined on the group value, NULL
     matching NULL, so the bridge never fans out the job measures.

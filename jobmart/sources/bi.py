@@ -43,9 +43,9 @@ def bi_datasets(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame, fact:
     bridge = skill_ops.export_skill_bridge(pairs)
     dims = summaries.export_skill_dimension(pairs.select("skill").distinct())
     demand = (
-        bridge.groupBy("skill_id", "skill")
+        bridge.groupBy("skill_id", F.col("skill").alias("skill_name"))
         .agg(F.count_distinct("job_id").alias("job_count"))
-        .orderBy(F.desc("job_count"), F.asc("skill"))
+        .orderBy(F.desc("job_count"), F.asc("skill_name"))
     )
     return {
         "jobs": fact if fact is not None else _jobs_with_skill_text(jobs, job_skills, skills),
@@ -102,7 +102,7 @@ def dataset_schemas() -> dict[str, T.StructType]:
             [T.StructField("job_category", S), T.StructField("job_count", L), T.StructField("company_count", L), T.StructField("location_count", L), *means]
         ),
         "skill_demand_summary": T.StructType(
-            [T.StructField("skill_id", L), T.StructField("skill", S), T.StructField("job_count", L)]
+            [T.StructField("skill_id", L), T.StructField("skill_name", S), T.StructField("job_count", L)]
         ),
         "company_hiring_summary": T.StructType(
             [T.StructField("company_name", S), T.StructField("job_count", L), T.StructField("unique_locations", L), T.StructField("unique_categories", L), *means]

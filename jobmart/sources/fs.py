@@ -15,8 +15,3 @@ def _fs_path(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to `path` finished (its `_SUCCESS` marker exists)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")

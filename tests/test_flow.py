@@ -3,40 +3,40 @@
 import os
 import tempfile
 
-from jobmart.plans import flow
-
+import pytest
 
-def exported(spark, out):
-    """Row counts and the CSV contents of the published BI datasets."""
-    pub = spark.read.parquet(os.path.join(out, "bi", "published")).collect()
-    counts = sorted((r["dataset"], r["row_count"]) for r in pub)
-    path = pub[0]["path"]
-    jobs = sorted(map(tuple, spark.read.option("header", True).csv(os.path.join(path, "jobs")).collect()), key=str)
-    return counts, jobs
-
-
-def test_rerun_after_stop_matches_uninterrupted(spark, small):
-    whole = tempfile.mkdtemp(prefix="flow-whole-")
-    flow.run_all(spark, small, whole)
-
-    stopped = tempfile.mkdtemp(prefix="flow-stopped-")
-    # A stop in the middle of the cleaning stage leaves files without the
-    # completion marker; the rerun must rewrite that stage, not trust it.
-    partial = os.path.join(stopped, "cleaned")
-    spark.range(3).write.parquet(partial)
-    os.remove(os.path.join(partial, "_SUCCESS"))
-    counts = {r["dataset"]: r["row_count"] for r in flow.run_all(spark, small, stopped).collect()}
-
-    assert exported(spark, stopped) == exported(spark, whole)
-    assert len(counts) == 9 and counts["skills"] > 0
-    # A finished run is not redone: the second call returns the published counts.
-    again = {r["dataset"]: r["row_count"] for r in flow.run_all(spark, small, stopped).collect()}
-    assert again == counts
-
-
-def test_skip_flags(spark, small):
-    out = tempfile.mkdtemp(prefix="flow-skip-")
-    counts = {r["dataset"]: r["row_count"] for r in flow.run_all(spark, small, out, skip_ingest=True, skip_load=True).collect()}
-    assert not os.path.exists(os.path.join(out, "raw_postings"))
-    assert not os.path.exists(os.path.join(out, "warehouse"))
-    assert counts["jobs"] > 0
+from jobmart.plans import flow
+from jobmart.sources import bi
+
+
+def exported(published):
+    """Row counts of the published datasets and the lines of the jobs files."""
+    rows = {r["dataset"]: r for r in published.collect()}
+    jobs = published.sparkSession.read.text(rows["jobs"]["path"])
+    return {name: r["row_count"] for name, r in rows.items()}, sorted(r[0] for r in jobs.collect())
+
+
+def test_rerun_after_stop_matches_uninterrupted(spark, small, monkeypatch):
+    whole, stopped = tempfile.mkdtemp(prefix="flow-whole-"), tempfile.mkdtemp(prefix="flow-stopped-")
+    want = exported(flow.publish_datasets(spark, small, whole))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(bi, "export_bi_bundle", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            flow.run_all(spark, small, stopped)
+    # Stages already committed are taken as they are.
+    with monkeypatch.context() as patch:
+        patch.setattr(flow.dedupe, "clean_postings", lambda *args: 1 / 0)
+        assert exported(flow.publish_datasets(spark, small, stopped)) == want
+    assert len(want[0]) == 9 and want[0]["skills"] > 0
+
+
+def test_other_settings_do_not_meet_old_results(spark, small):
+    out = tempfile.mkdtemp(prefix="flow-settings-")
+    settings = {"skip_ingest": True, "skip_load": True}
+    first, later = (exported(flow.publish_datasets(spark, small, out, as_of=day, **settings)) for day in ("2026-01-15", "2026-02-15"))
+    assert first[0]["jobs"] == later[0]["jobs"] > 0
+    assert first[1] != later[1]  # relative posting dates moved
+    for run in os.listdir(out):
+        assert {"cleaned", "skills"} <= set(os.listdir(os.path.join(out, run)))
+        assert not {"raw_postings", "warehouse"} & set(os.listdir(os.path.join(out, run)))
