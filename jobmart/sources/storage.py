@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.sources.fs import exists
+
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write `df` to `path` (a fresh folder) and return the table read back.
@@ -36,13 +38,10 @@ class Snapshot:
         return self.root + "/pointer"
 
     def current_id(self) -> str | None:
-        try:
-            rows = self.spark.read.schema("committed_at bigint, snapshot string").json(self._pointer_path())
-            latest = rows.orderBy(F.desc("committed_at"), F.desc("snapshot")).first()
-        except Exception as exc:  # a root with no pointer yet has no live snapshot
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not exists(self.spark, self._pointer_path()):
+            return None
+        rows = self.spark.read.schema("committed_at bigint, snapshot string").json(self._pointer_path())
+        latest = rows.orderBy(F.desc("committed_at"), F.desc("snapshot")).first()
         return None if latest is None else latest["snapshot"]
 
     def table_path(self, name: str, snapshot_id: str) -> str:

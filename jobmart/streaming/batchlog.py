@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.sources.fs import exists
+from jobmart.sources.storage import write_parquet
 
 BATCH_COL = "batch_id"
 
@@ -29,12 +30,13 @@ class BatchLog:
         base = f"{self.root}/{table}"
         return base if batch_id is None else f"{base}/{BATCH_COL}={batch_id}"
 
-    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        """Write (or rewrite) every table of one batch, then mark the batch committed."""
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(name, batch_id))
-        marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("committed"))
-        marker.write.mode("overwrite").parquet(self.path("_committed", batch_id))
+    def save(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
+        """Write (or rewrite) one table of a batch and return it read back."""
+        return write_parquet(df, self.path(table, batch_id))
+
+    def commit(self, batch_id: int) -> None:
+        """Show readers all tables saved for the batch."""
+        self.save("_committed", batch_id, self.spark.range(1))
 
     def last_committed(self) -> int:
         """The newest committed batch id, or -1."""

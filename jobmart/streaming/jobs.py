@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmart.functions import cleaning as C
 from jobmart.operators import listings, warehouse
 from jobmart.operators.clean import clean_rows, finish_cleaned, with_duplicate_key
-from jobmart.operators.dedupe import dedupe_keyed
+from jobmart.operators.dedupe import dedupe_keyed, surviving_seqs
 from jobmart.operators.skills import with_skill_tags
 from jobmart.streaming.batchlog import BATCH_COL, BatchLog
 
@@ -80,8 +80,12 @@ def start_clean_stream(
     log = BatchLog(raw.sparkSession, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = with_duplicate_key(clean_rows(batch, as_of))
-        log.write(batch_id, {"cleaned": with_skill_tags(rows, include_given_skills=True) if count_skills else rows})
+        rows = log.save("cleaned", batch_id, with_duplicate_key(clean_rows(batch, as_of)))
+        if count_skills:
+            # Tagged from the stored rows: in one plan, each skill's tests would clean the text again.
+            texts = rows.select("_seq", "job_title", "job_category", "job_description", "skills")
+            log.save("skill_tags", batch_id, with_skill_tags(texts, include_given_skills=True).select("_seq", "_skills"))
+        log.commit(batch_id)
 
     return _start(raw.writeStream.foreachBatch(process), checkpoint, available_now)
 
@@ -93,7 +97,8 @@ def cleaned_table(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_counts_table(spark: SparkSession, root: str) -> DataFrame:
     """Running count of kept postings per skill, over all committed batches."""
-    kept = dedupe_keyed(BatchLog(spark, root).read("cleaned").select("_seq", "job_id", "_duplicate_key", "_skills"))
+    log = BatchLog(spark, root)
+    kept = log.read("skill_tags").join(surviving_seqs(log.read("cleaned")), "_seq", "left_semi")
     return kept.select(F.explode("_skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
 
 
@@ -125,7 +130,8 @@ def start_posting_counts(
     log = BatchLog(raw.sparkSession, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, {"window_counts": batch})
+        log.save("window_counts", batch_id, batch)
+        log.commit(batch_id)
 
     counts = posting_counts(raw, lateness)
     return _start(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
@@ -149,7 +155,9 @@ def start_upsert_stream(updates: DataFrame, root: str, checkpoint: str, availabl
 
     def process(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = warehouse.split_batch(batch)
-        log.write(batch_id, {"updates": warehouse.latest_per_job(accepted), "quarantine": rejected})
+        log.save("updates", batch_id, warehouse.latest_per_job(accepted))
+        log.save("quarantine", batch_id, rejected)
+        log.commit(batch_id)
 
     return _start(updates.writeStream.foreachBatch(process), checkpoint, available_now)
 
