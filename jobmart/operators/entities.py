@@ -1,30 +1,21 @@
 """Company entities: connected components of names linked by shared keys.
 
-Names are linked when they share a normalized form or appear on rows with
-the same job id.  Names of one normalized form are one node from the start;
-rather than building form-to-form edges (a job id held by many forms would
-give all their pairs), the graph is kept bipartite: each form points at its
-job ids.  Components are found by
-min-label propagation between the two sides; every round is two grouped
-`min` aggregates, which Spark partially aggregates, so a key shared by a
-third of all names costs no more than any other.  Each round's labels are
-checkpointed to the shared checkpoint folder, which bounds the lineage and
-makes a lost executor recompute one round only.
+Names are linked when they share a normalized form or appear on rows with the
+same job id.  Names of one form are one node from the start.  Only job ids seen
+with several forms link anything: each such id gives one edge per form, to its
+smallest form, so an id shared by many names costs no more than its rows.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.cleaning import clean_company
 from jobmart.functions.text import dup_key_part
+from jobmart.operators.components import connected_components
 from jobmart.session import checkpoint_dir
 
-log = logging.getLogger("jobmart")
-
 
 def named_rows(raw: DataFrame) -> DataFrame:
     """(name, form, job_id) for raw rows with a usable cleaned company name."""
@@ -34,52 +25,13 @@ def named_rows(raw: DataFrame) -> DataFrame:
     return names.select("name", dup_key_part(F.col("name")).alias("form"), "job_id")
 
 
-def name_keys(raw: DataFrame) -> DataFrame:
-    """(name, key) edges: each cleaned company name to its normalized form and its job ids."""
-    rows = named_rows(raw)
-    by_form = rows.select("name", F.concat(F.lit("n:"), F.col("form")).alias("key"))
-    by_job = rows.where(F.col("job_id").isNotNull()).select("name", F.concat(F.lit("j:"), F.col("job_id")).alias("key"))
-    return by_form.unionByName(by_job).distinct()
-
-
-def components(edges: DataFrame, initial: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label): the smallest initial label reachable from each node through shared keys.
-
-    `edges` holds (node, key) links and `initial` (node, label) starting labels.
-    """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = initial.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
-        reached = edges.join(key_labels, "key").groupBy("node").agg(F.min("label").alias("reached"))
-        updated = (
-            labels.join(reached, "node", "left")
-            .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"), (F.col("reached") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_moved")).count()
-        labels = updated.select("node", "label")
-        log.info("entity resolution round %d: %d nodes relabelled", round_no, changed)
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"company components did not settle in {max_rounds} rounds")
-
-
 def resolve_companies(raw: DataFrame) -> DataFrame:
-    """One row per distinct cleaned name: its entity (smallest name of its component) and size.
-
-    Names sharing a normalized form are one node from the start, labelled by
-    their smallest name; only job-id links are then propagated between forms.
-    """
-    rows = named_rows(raw)
-    names = rows.select("name", "form").distinct()
-    initial = names.groupBy(F.col("form").alias("node")).agg(F.min("name").alias("label"))
-    edges = rows.where(F.col("job_id").isNotNull()).select(F.col("form").alias("node"), F.col("job_id").alias("key")).distinct()
-    labels = components(edges, initial)
-    entity = names.join(labels.withColumnRenamed("node", "form"), "form").select("name", "label")
-    sizes = entity.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
-    return entity.join(sizes, "label").select(
-        F.col("name").alias("company_name"), F.col("label").alias("entity_id"), "entity_size"
-    )
+    """One row per distinct cleaned name: its entity (smallest name of its component) and size."""
+    checkpoint_dir(raw.sparkSession)
+    rows = named_rows(raw).distinct().checkpoint()
+    shared = rows.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.min("form").alias("first"), F.max("form").alias("last"))
+    links = rows.join(shared.where("first < last"), "job_id").where("form <> first").select("form", "first")
+    joined = connected_components(links).withColumnRenamed("node", "form")
+    names = rows.select("name", "form").distinct().join(joined, "form", "left").select("name", F.coalesce("component", "form").alias("component"))
+    entities = names.groupBy("component").agg(F.min("name").alias("entity_id"), F.count(F.lit(1)).alias("entity_size"))
+    return names.join(entities, "component").select(F.col("name").alias("company_name"), "entity_id", "entity_size")

@@ -5,15 +5,17 @@ description.  For every job we look for the smallest job_id whose
 description has a Jaccard similarity of at least `threshold` on word
 3-shingles.
 
-1. Jobs with identical shingle sets are grouped first (a grouped `min`, so a
-   description repeated by a third of all jobs costs one group, not pairs).
+1. Jobs with identical shingle sets are grouped first, by a digest of the set (a
+   grouped `min`, so a description repeated by a third of all jobs costs one
+   group, not pairs).
 2. Each distinct set gets a MinHash signature computed natively: each of the
    `bands * rows` hash functions is an `array_min` over the set's hashed
    shingles, so no shingle is exploded into rows.
-3. Sets sharing a band bucket are candidates, and each set is compared only
-   with the bucket's smallest-id member (its leader): at most `bands`
-   comparisons per set, whatever the bucket size, with the similarity
-   verified exactly on the hashed shingle sets.
+3. Sets that agree in two bands share a bucket, and each set is compared with the
+   smallest-id member of every bucket it is in, the similarity verified exactly on
+   the hashed shingle sets.  Texts that share only boilerplate seldom agree in two
+   bands, and a set has many buckets, so an unlike first member in one of them
+   does not hide a repost.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.aggregates import sorted_pairs
 from jobmart.session import new_run_dir
 
 WORD = r"[\p{L}\p{N}]+"
@@ -66,7 +69,7 @@ def _min_hash(hashes: Column, seed: int) -> Column:
 
 
 def near_duplicates(
-    jobs: DataFrame, threshold: float = 0.9, bands: int = 10, rows: int = 4, text_col: str = "job_description"
+    jobs: DataFrame, threshold: float = 0.9, bands: int = 8, rows: int = 4, text_col: str = "job_description"
 ) -> DataFrame:
     """(job_id, dup_of): the smallest job_id found with a similar description, itself otherwise."""
     # The word list is its own column, computed once per row.
@@ -75,37 +78,27 @@ def near_duplicates(
         "job_id",
         F.array_sort(F.array_distinct(F.transform(shingles(F.col("_words")), lambda s: F.xxhash64(s)))).alias("h"),
     )
-    hashed = _stored(hashed, "near_duplicates_shingles")
+    digest = F.when(F.size("h") > 0, F.md5(F.array_join(F.col("h").cast("array<string>"), " ")))
+    hashed = _stored(hashed.withColumn("digest", digest), "near_duplicates_shingles")
     # 1. One row per distinct shingle set, led by its smallest job_id.
-    sets = (
-        hashed.where(F.size("h") > 0)
-        .groupBy("h")
-        .agg(F.min("job_id").alias("rep"))
-    )
-    # 2. MinHash signature and band keys.
+    sets = hashed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("job_id").alias("rep"), F.any_value("h").alias("h"))
+    # 2. MinHash signature, hashed per band.
     sig = [_min_hash(F.col("h"), k) for k in range(bands * rows)]
-    band_keys = F.array(
-        *[F.struct(F.lit(b).alias("band"), F.xxhash64(*sig[b * rows : (b + 1) * rows]).alias("key")) for b in range(bands)]
-    )
+    band_keys = F.array(*[F.xxhash64(F.lit(b), *sig[b * rows : (b + 1) * rows]) for b in range(bands)])
     sets = _stored(sets.withColumn("bands", band_keys), "near_duplicates_sets")
-    banded = sets.select("rep", F.inline("bands"))
-    # 3. Each set against its buckets' leaders, verified exactly.
-    leaders = banded.groupBy("band", "key").agg(F.min("rep").alias("leader"))
-    candidates = (
-        banded.join(leaders, ["band", "key"])
-        .where(F.col("leader") < F.col("rep"))
-        .select("rep", "leader")
-        .distinct()
-    )
+    buckets = F.transform(sorted_pairs(F.col("bands"), "a", "b"), lambda p: F.xxhash64(p["a"], p["b"]))
+    members = sets.select("rep", F.explode(buckets).alias("bucket"))
+    # 3. Each set against its buckets' first members, verified exactly.
+    firsts = members.groupBy("bucket").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last").drop("last")
+    candidates = members.join(firsts, "bucket").where("first < rep").select("rep", "first").distinct()
     mine = sets.select("rep", F.col("h").alias("h_rep"))
-    theirs = sets.select(F.col("rep").alias("leader"), F.col("h").alias("h_leader"))
+    theirs = sets.select(F.col("rep").alias("first"), F.col("h").alias("h_first"))
     verified = (
         candidates.join(mine, "rep")
-        .join(theirs, "leader")
-        .where(jaccard(F.col("h_rep"), F.col("h_leader")) >= threshold)
+        .join(theirs, "first")
+        .where(jaccard(F.col("h_rep"), F.col("h_first")) >= threshold)
         .groupBy("rep")
-        .agg(F.min("leader").alias("found"))
+        .agg(F.min("first").alias("found"))
     )
-    answer = sets.join(verified, "rep", "left").select("h", F.coalesce("found", "rep").alias("dup_of"))
-    with_sets = hashed.join(answer, "h", "left")
-    return with_sets.select("job_id", F.coalesce("dup_of", "job_id").alias("dup_of"))
+    answer = sets.select("digest", "rep").join(verified, "rep", "left").select("digest", F.coalesce("found", "rep").alias("dup_of"))
+    return hashed.select("job_id", "digest").join(answer, "digest", "left").select("job_id", F.coalesce("dup_of", "job_id").alias("dup_of"))

@@ -1,6 +1,7 @@
 """Near duplicates and entities against brute force; models against their quality bars."""
 
 import os
+import random
 import re
 
 import pytest
@@ -55,8 +56,22 @@ def test_near_duplicates_small_made_up_rows(spark):
     assert got == {"J0": "J0", "J1": "J1", "J2": "J2", "J3": "J1", "J4": "J4", "J5": "J4"}
 
 
+def test_reposts_found_among_shared_boilerplate(spark):
+    # Made-up texts: 300 words that all share, 60 of their own; each is reposted with one word changed.
+    rng = random.Random(7)
+    shared = [f"common{i}" for i in range(300)]
+    rows = []
+    for i in range(150):
+        own = [f"own{rng.randrange(10**6)}" for _ in range(60)]
+        rows.append((f"A{i:03}", " ".join(shared + own)))
+        rows.append((f"B{i:03}", " ".join(shared + own[:-1] + ["changed"])))
+    got = {r["job_id"]: r["dup_of"] for r in similarity.near_duplicates(spark.createDataFrame(rows, "job_id string, job_description string")).collect()}
+    assert all(got[f"A{i:03}"] == f"A{i:03}" for i in range(150))
+    assert sum(got[f"B{i:03}"] == f"A{i:03}" for i in range(150)) >= 0.95 * 150
+
+
 def test_entities_match_union_find(tables):
-    edges = entities.name_keys(tables.raw_jobs).collect()
+    rows = entities.named_rows(tables.raw_jobs).collect()
     parent = {}
 
     def find(x):
@@ -65,18 +80,23 @@ def test_entities_match_union_find(tables):
             x = parent[x]
         return x
 
-    for e in edges:
-        a, b = find(("n", e["name"])), find(("k", e["key"]))
-        if a != b:
-            parent[a] = b
+    for r in rows:
+        for key in [("form", r["form"])] + [("job", r["job_id"])] * (r["job_id"] is not None):
+            parent[find(("name", r["name"]))] = find(key)
     comps = {}
-    for e in edges:
-        comps.setdefault(find(("n", e["name"])), set()).add(e["name"])
+    for r in rows:
+        comps.setdefault(find(("name", r["name"])), set()).add(r["name"])
     want = {n: (min(m, key=lambda s: s.encode()), len(m)) for m in comps.values() for n in m}
     got = {r["company_name"]: (r["entity_id"], r["entity_size"]) for r in entities.resolve_companies(tables.raw_jobs).collect()}
     assert got == want
 
 
+def test_long_chain_of_names_is_one_entity(spark):
+    rows = [(f"Firm {i + k}", f"J{i}") for i in range(400) for k in (0, 1)] + [("Other", "K1"), ("OTHER.", None), ("Alone", None), (None, "J1")]
+    got = {r["company_name"]: (r["entity_id"], r["entity_size"]) for r in entities.resolve_companies(spark.createDataFrame(rows, "company_name string, job_id string")).collect()}
+    assert got == {f"Firm {i}": ("Firm 0", 401) for i in range(401)} | {"Other": ("OTHER.", 2), "OTHER.": ("OTHER.", 2), "Alone": ("Alone", 1)}
+
+
 def test_category_classifier_beats_rules_on_holdout(spark, medium):
     t = Tables(spark, medium)
     pred = models.classify_categories(t.raw_jobs)
