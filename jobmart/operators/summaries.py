@@ -102,19 +102,21 @@ def salary_by_skill(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame) -
 
 
 def salary_summary(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame) -> DataFrame:
-    """The four salary summaries stacked under one `(summary_type, category)` key."""
-    parts = [
-        ("job_title", salary_by_title(jobs), "job_title"),
-        ("job_category", salary_by_category(jobs), "job_category"),
-        ("location", salary_by_location(jobs), "location"),
-        ("skill", salary_by_skill(jobs, job_skills, skills), "skill_name"),
-    ]
-    cols = ["job_count", "salary_min_avg", "salary_max_avg", "salary_avg"]
-    stacked = None
-    for name, df, key in parts:
-        part = df.select(F.lit(name).alias("summary_type"), F.col(key).alias("category"), *cols)
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.orderBy("summary_type", F.desc_nulls_last("salary_avg"), F.asc_nulls_last("category"))
+    """The four salary summaries stacked under one `(summary_type, category)` key.
+
+    Titles, categories and locations come from one pass over the jobs.
+    """
+    keys = ["job_title", "job_category", "location"]
+    measures = ["job_count", "salary_min_avg", "salary_max_avg", "salary_avg"]
+    grouped = jobs.groupingSets([[k] for k in keys], *keys).agg(
+        F.coalesce(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys]).alias("summary_type"),
+        F.count(F.lit(1)).alias("job_count"),
+        *salary_means(),
+    )
+    # Each row has one key; those it was not grouped by are NULL.
+    by_job = grouped.select("summary_type", F.coalesce(*keys).alias("category"), *measures)
+    by_skill = salary_by_skill(jobs, job_skills, skills).select(F.lit("skill").alias("summary_type"), F.col("skill_name").alias("category"), *measures)
+    return by_job.unionByName(by_skill).orderBy("summary_type", F.desc_nulls_last("salary_avg"), F.asc_nulls_last("category"))
 
 
 def skill_demand_summary(job_skills: DataFrame, skills: DataFrame) -> DataFrame:

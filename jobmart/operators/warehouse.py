@@ -5,6 +5,8 @@ editing files in place.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,45 +134,55 @@ def evolve_schema(older: DataFrame) -> DataFrame:
     return older.select(*cols)
 
 
-def check_constraints(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame, job_updates: DataFrame) -> DataFrame:
-    """One violation count per (table, rule), zero counts included."""
-
-    def out_of_range(df: DataFrame) -> F.Column:
-        cond = F.lit(False)
-        for c in SALARY_COLUMNS:
-            v = F.col(c).cast("double")
-            cond = cond | F.coalesce(_finite(v) & (F.abs(v) >= SALARY_LIMIT), F.lit(False))
-        return cond
+def _violations(table: str, df: DataFrame, **rules: F.Column) -> DataFrame:
+    """(table_name, rule, violations): each rule's column summed over `df`, in one pass."""
+    sums = df.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(rule) for rule, n in rules.items()])
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules]
+    return sums.select(F.inline(F.array(*rows)))
 
-    def dup_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        return counts.where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
 
-    def count_where(df: DataFrame, cond: F.Column) -> DataFrame:
-        return df.agg(F.count_if(cond).alias("v"))
+def check_constraints(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame, job_updates: DataFrame) -> DataFrame:
+    """One violation count per (table, rule), zero counts included.
 
-    bridge = job_skills.select("job_id", "skill_id")
-    checks = [
-        ("jobs", "pk_unique", dup_rows(jobs.where(F.col("job_id").isNotNull()), ["job_id"])),
-        ("jobs", "job_id_not_null", count_where(jobs, F.col("job_id").isNull())),
-        ("jobs", "job_title_not_null", count_where(jobs, F.col("job_title").isNull())),
-        ("jobs", "salary_range", count_where(jobs, out_of_range(jobs))),
-        ("job_updates", "job_id_not_null", count_where(job_updates, F.col("job_id").isNull())),
-        ("job_updates", "job_title_not_null", count_where(job_updates, F.col("job_title").isNull())),
-        ("job_updates", "salary_range", count_where(job_updates, out_of_range(job_updates))),
-        ("skills", "pk_unique", dup_rows(skills.where(F.col("skill_id").isNotNull()), ["skill_id"])),
-        ("skills", "skill_name_not_null", count_where(skills, F.col("skill_name").isNull())),
-        ("skills", "skill_name_unique", dup_rows(skills.where(F.col("skill_name").isNotNull()), ["skill_name"])),
-        ("job_skills", "pk_unique", dup_rows(bridge, ["job_id", "skill_id"])),
-        ("job_skills", "not_null", count_where(bridge, F.col("job_id").isNull() | F.col("skill_id").isNull())),
-        ("job_skills", "fk_job", bridge.join(jobs.select("job_id"), "job_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))),
-        ("job_skills", "fk_skill", bridge.join(skills.select("skill_id"), "skill_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))),
+    Tables are first counted per key, so that one pass serves the key's rules and
+    those of the other columns.
+    """
+    n, count = F.col("n"), F.count(F.lit(1)).alias("n")
+    out_of_range = F.lit(False)
+    for c in SALARY_COLUMNS:
+        v = F.col(c).cast("double")
+        out_of_range = out_of_range | F.coalesce(_finite(v) & (F.abs(v) >= SALARY_LIMIT), F.lit(False))
+
+    def per_job(df: DataFrame) -> DataFrame:
+        return df.groupBy("job_id").agg(count, F.count_if(F.col("job_title").isNull()).alias("untitled"), F.count_if(out_of_range).alias("salaries"))
+
+    def repeated(key: str) -> F.Column:
+        return F.when(F.col(key).isNotNull() & (n > 1), n)
+
+    job_rules = {"job_id_not_null": F.when(F.col("job_id").isNull(), n), "job_title_not_null": F.col("untitled"), "salary_range": F.col("salaries")}
+    known_jobs = jobs.select("job_id").distinct().withColumn("job_known", F.lit(True))
+    known_skills = skills.select("skill_id").distinct().withColumn("skill_known", F.lit(True))
+    pairs = job_skills.groupBy("job_id", "skill_id").agg(count).join(known_jobs, "job_id", "left").join(known_skills, "skill_id", "left")
+    parts = [
+        _violations("jobs", per_job(jobs), pk_unique=repeated("job_id"), **job_rules),
+        _violations("job_updates", per_job(job_updates), **job_rules),
+        _violations("skills", skills.groupBy("skill_id").agg(count), pk_unique=repeated("skill_id")),
+        _violations(
+            "skills",
+            skills.groupBy("skill_name").agg(count),
+            skill_name_not_null=F.when(F.col("skill_name").isNull(), n),
+            skill_name_unique=repeated("skill_name"),
+        ),
+        _violations(
+            "job_skills",
+            pairs,
+            pk_unique=F.when(n > 1, n),
+            not_null=F.when(F.col("job_id").isNull() | F.col("skill_id").isNull(), n),
+            fk_job=F.when(F.col("job_known").isNull(), n),
+            fk_skill=F.when(F.col("skill_known").isNull(), n),
+        ),
     ]
-    out = None
-    for table, rule, df in checks:
-        part = df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("v").cast("bigint").alias("violations"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def cascade_delete(

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from jobmart.operators import skills as skill_ops
 from jobmart.operators import summaries
 from jobmart.schemas import JOB_COLUMNS, JOBS
+from jobmart.session import checkpoint_dir
 from jobmart.sources.csv import read_csv, write_csv
 
 DATASET_ORDER = [
@@ -39,7 +40,9 @@ def _jobs_with_skill_text(jobs: DataFrame, job_skills: DataFrame, skills: DataFr
 
 def bi_datasets(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame, fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """The nine datasets from the star; `fact` overrides the jobs dataset."""
-    pairs = skill_ops.named_bridge(jobs, job_skills, skills)
+    checkpoint_dir(jobs.sparkSession)
+    # Three datasets read the named bridge; it is stored once for them.
+    pairs = skill_ops.named_bridge(jobs, job_skills, skills).checkpoint()
     bridge = skill_ops.export_skill_bridge(pairs)
     dims = summaries.export_skill_dimension(pairs.select("skill").distinct())
     demand = (
