@@ -113,29 +113,37 @@ def salary_struct(c: Column | str, khr_per_usd: float = rules.KHR_PER_USD) -> Co
     optional 'k' meaning thousands) of at least 50 counts; riel amounts are
     divided by the exchange rate and yearly amounts by 12.
     """
-    text = clean_text(c, None)
-    lowered = F.lower(F.regexp_replace(translate_khmer_digits(text), ",", ""))
-    matches = F.regexp_extract_all(lowered, F.lit(r"([0-9]+(?:\.[0-9]+)?)\s*(k?)"), 0)
-    values = F.filter(
-        F.transform(
-            matches,
-            lambda m: F.regexp_extract(m, r"^[0-9]+(?:\.[0-9]+)?", 0).cast("double")
-            * F.when(m.endswith("k"), F.lit(1000.0)).otherwise(F.lit(1.0)),
-        ),
-        lambda v: v >= 50,
-    )
+    return _once(clean_text(c, None), lambda text: _salary_from_text(text, khr_per_usd))
+
+
+def _salary_from_text(text: Column, khr_per_usd: float) -> Column:
     currency = detect_currency(text)
-    divisor = F.when(currency == "KHR", F.lit(float(khr_per_usd))).otherwise(F.lit(1.0)) * F.when(
-        contains_any(lowered, ["year", "annual", "annum"]), F.lit(12.0)
-    ).otherwise(F.lit(1.0))
-    has_values = F.size(values) > 0
-    lo = F.when(has_values, F.bround(F.array_min(values) / divisor, 2))
-    hi = F.when(has_values, F.bround(F.array_max(values) / divisor, 2))
-    return F.struct(
-        lo.alias("salary_min"),
-        hi.alias("salary_max"),
-        ((lo + hi) / 2).alias("salary_avg"),
-        F.when(text.isNull(), F.lit("Unknown")).otherwise(currency).alias("salary_currency"),
+
+    def amounts(lowered: Column) -> Column:
+        """The divided smallest and largest amount; NULL for a text without any."""
+        numbers = F.regexp_extract_all(lowered, F.lit(r"([0-9]+(?:\.[0-9]+)?)\s*(k?)"), 0)
+        values = F.transform(
+            numbers, lambda n: F.translate(n, "k", "").cast("double") * F.when(n.endswith("k"), F.lit(1000.0)).otherwise(F.lit(1.0))
+        )
+        divisor = F.when(currency == "KHR", F.lit(float(khr_per_usd))).otherwise(F.lit(1.0)) * F.when(
+            contains_any(lowered, ["year", "annual", "annum"]), F.lit(12.0)
+        ).otherwise(F.lit(1.0))
+        return _once(
+            F.filter(values, lambda v: v >= 50),
+            lambda v: F.struct(
+                F.bround(F.array_min(v) / divisor, 2).alias("lo"),
+                F.bround(F.array_max(v) / divisor, 2).alias("hi"),
+            ),
+        )
+
+    return _once(
+        _once(F.lower(F.regexp_replace(translate_khmer_digits(text), ",", "")), amounts),
+        lambda a: F.struct(
+            a["lo"].alias("salary_min"),
+            a["hi"].alias("salary_max"),
+            ((a["lo"] + a["hi"]) / 2).alias("salary_avg"),
+            F.when(text.isNull(), F.lit("Unknown")).otherwise(currency).alias("salary_currency"),
+        ),
     )
 
 
@@ -153,7 +161,7 @@ DATE_FORMATS = [
 ]
 ISO_DATE_OR_TIME = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
-MAX_DAY_OFFSET = 3_000_000
+FIRST_DATE = "0001-01-01"
 
 
 def _iso_timestamp(text: Column, pattern: str) -> Column:
@@ -190,19 +198,18 @@ def _date_from_text(text: Column, as_of_col: Column) -> Column:
 def _relative_date(lowered: Column, as_of_col: Column) -> Column:
     days = F.regexp_extract(lowered, r"([0-9]+)\s+day", 1)
     months = F.regexp_extract(lowered, r"([0-9]+)\s+month", 1)
-    days_n = _bounded_int(days)
-    months_n = _bounded_int(months)
     return (
-        F.when(days != "", F.when(days_n.isNotNull(), F.date_sub(as_of_col, days_n)))
-        .when(months != "", F.when(months_n.isNotNull(), F.date_sub(as_of_col, months_n * 30)))
+        F.when(days != "", _days_before(as_of_col, days, 1))
+        .when(months != "", _days_before(as_of_col, months, 30))
         .when(lowered.contains("today") | lowered.contains("just posted"), as_of_col)
         .when(lowered.contains("yesterday"), F.date_sub(as_of_col, 1))
     )
 
 
-def _bounded_int(digits: Column) -> Column:
-    n = F.when(F.length(digits).between(1, 7), digits.cast("int"))
-    return F.when(n <= MAX_DAY_OFFSET, n)
+def _days_before(day: Column, count: Column, unit: int) -> Column:
+    """`day` minus `count` (digits) times `unit` days; NULL before the first date there is."""
+    n = count.try_cast("decimal(38,0)")
+    return F.when(n <= F.floor(F.datediff(day, F.to_date(F.lit(FIRST_DATE))) / unit), F.date_sub(day, n.try_cast("int") * unit))
 
 
 def parse_scraped_at(c: Column | str) -> Column:

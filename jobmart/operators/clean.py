@@ -80,11 +80,7 @@ def clean_rows(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFram
         clean_text("source_url", "").alias("source_url"),
         clean_text("skills", "").alias("skills"),
     )
-    # The salary struct is built once per row and unpacked.  It is wrapped in
-    # a one-element transform so the optimizer cannot inline the struct into
-    # each field read, which would repeat its regex work per field.
-    once = F.element_at(F.transform(F.array(F.col("salary")), lambda s: C.salary_struct(s)), 1)
-    with_salary = staged.withColumn("_salary", once)
+    with_salary = staged.withColumn("_salary", C.salary_struct("salary"))
     labelled = with_labels(
         with_salary, "job_title", "job_description", "_category_given", "_experience_given", "_employment_given"
     )

@@ -90,6 +90,9 @@ DATES = [
     ("Yesterday", dt.date(2026, 1, 14)),
     ("2 weeks ago", None),
     ("30+ days ago", None),
+    ("0000000003 days ago", dt.date(2026, 1, 12)),
+    ("700000 days ago", dt.date(2026, 1, 15) - dt.timedelta(700000)),
+    ("99999999999999999999 months ago", None),
 ]
 
 
