@@ -12,7 +12,7 @@ to cap or gate pages, however many pages there are.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,7 +89,7 @@ parse_cards = F.arrow_udf(_parse_cards, RAW_CARDS).asNondeterministic()
 
 
 def pages_with_cards(pages: DataFrame, boards: DataFrame) -> DataFrame:
-    """Every page with its board's settings and its raw `cards` (empty for unknown boards)."""
+    """Every page with its board's settings and its raw `cards`: empty for unknown boards, NULL if it can't be parsed."""
     ship_library(pages.sparkSession)
     if not pages.isStreaming:
         # Parsing is CPU-bound Python; a table stored as few large splits
@@ -147,7 +147,7 @@ def _card_record(c: Column, page_url: Column) -> Column:
 
 def accepted_cards(pages: DataFrame, max_cards: int = MAX_CARDS_PER_PAGE) -> DataFrame:
     """Adds `accepted`: each page's cards passing the filters, first `max_cards`, in card order."""
-    records = F.transform("cards", lambda c: _card_record(c, F.col("url")))
+    records = F.transform(F.coalesce("cards", F.array().cast(RAW_CARDS)), lambda c: _card_record(c, F.col("url")))
     kept = F.filter(
         records,
         lambda r: probable_title(r["job_title"]) & location_allowed(r["location"], F.col("strict_location")),
@@ -217,6 +217,19 @@ def postings_from_pages(gated: DataFrame) -> DataFrame:
     )
 
 
-def ingest(pages: DataFrame, boards: DataFrame, max_cards: int = MAX_CARDS_PER_PAGE) -> DataFrame:
-    """Raw postings from listing pages (works on batch and streaming page frames)."""
-    return postings_from_pages(with_quality(accepted_cards(pages_with_cards(pages, boards), max_cards)))
+def ingest(pages: DataFrame, boards: DataFrame, max_cards: int = MAX_CARDS_PER_PAGE, seen: Observation | None = None) -> DataFrame:
+    """Raw postings from listing pages (works on batch and streaming page frames).
+
+    `seen` receives the number of `pages`, how many `failed` to be parsed and
+    `failed_boards`, the boards these came from.
+    """
+    parsed = pages_with_cards(pages, boards)
+    if seen:
+        failed = F.col("cards").isNull()
+        parsed = parsed.observe(
+            seen,
+            F.count(F.lit(1)).alias("pages"),
+            F.count_if(failed).alias("failed"),
+            F.collect_set(F.when(failed, F.col("source_name"))).alias("failed_boards"),
+        )
+    return postings_from_pages(with_quality(accepted_cards(parsed, max_cards)))

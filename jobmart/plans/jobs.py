@@ -36,13 +36,16 @@ def ingest_listings(
     """Extract raw postings from the stored listing pages and write them as a table.
 
     A page that cannot be parsed gives no rows; pages failing the quality
-    gate are dropped whole.  The number of pages and postings is logged.
+    gate are dropped whole.  The number of pages is logged, and a warning names
+    the boards with pages that could not be parsed.
     """
     t = _open(spark, tables_dir)
-    pages_seen = Observation("listing_pages")
-    pages = t.listing_pages.observe(pages_seen, F.count(F.lit(1)).alias("n"))
-    result = write_parquet(listings.ingest(pages, t.boards, max_cards), _out(spark, "ingest_listings", output_dir))
-    log.info("extracted raw postings from %d listing pages", pages_seen.get["n"])
+    seen = Observation("listing_pages")
+    postings = listings.ingest(t.listing_pages, t.boards, max_cards, seen)
+    result = write_parquet(postings, _out(spark, "ingest_listings", output_dir))
+    log.info("extracted raw postings from %d listing pages", seen.get["pages"])
+    if seen.get["failed"]:
+        log.warning("%d listing pages could not be parsed, from %s", seen.get["failed"], ", ".join(sorted(seen.get["failed_boards"])))
     return result
 
 
@@ -118,7 +121,7 @@ def cascade_delete(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def load_star(
-    spark: SparkSession, batch: DataFrame, tags: DataFrame, skills: DataFrame, warehouse_dir: str, snapshot_id: str | None = None
+    spark: SparkSession, batch: DataFrame, tags: DataFrame, skills: DataFrame, warehouse_dir: str
 ) -> tuple[str, DataFrame]:
     """Full refresh of the star from a cleaned batch and its skill tags.
 
@@ -137,9 +140,7 @@ def load_star(
         .distinct()
     )
     store = Snapshot(spark, warehouse_dir)
-    sid = store.commit(
-        {"jobs": new_jobs, "skills": new_skills, "job_skills": resolved, "quarantine": rejected}, snapshot_id
-    )
+    sid = store.commit({"jobs": new_jobs, "skills": new_skills, "job_skills": resolved, "quarantine": rejected})
     return sid, store.read("jobs", sid)
 
 
@@ -206,7 +207,8 @@ def quota_top_up(
 ) -> DataFrame:
     """Pad every board to ceil(target_total / boards) raw postings with generated rows.
 
-    Writes the raw postings with the generated rows appended and returns the
+    The generated rows are written in the layout of the raw postings, as further
+    files of that table: reading both folders gives the padded table.  Returns the
     per-board plan: real rows, generated rows and the first generated index.
     """
     import datetime as dt
@@ -215,15 +217,11 @@ def quota_top_up(
     out = _out(spark, "quota_top_up", output_dir)
     raw = t.raw_jobs
     plan = synthetic.quota_plan(raw, t.boards, target_total)
-    plan_path = os.path.join(out, "plan")
-    write_parquet(plan, plan_path)
-    plan = spark.read.parquet(plan_path)
-    raw_path = os.path.join(out, "raw_jobs")
-    raw.write.mode("overwrite").parquet(raw_path)
+    plan = write_parquet(plan, os.path.join(out, "plan"))
     # One small row per board profile drives the generation ranges.
     generated = synthetic.top_up_rows(plan.orderBy("source_pos").collect(), spark)
     if generated is not None:
         last_seq = raw.agg(F.coalesce(F.max("_seq"), F.lit(0)).alias("m")).first()["m"]
         as_raw = synthetic.as_raw_rows(generated, F.lit(last_seq), dt.datetime(2026, 1, 15))
-        as_raw.write.mode("append").parquet(raw_path)
+        write_parquet(as_raw, os.path.join(out, "raw_jobs"))
     return plan.select("source_name", "real_rows", "generated_rows", "first_index")

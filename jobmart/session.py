@@ -67,10 +67,7 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "jobmart-tables")
+    return os.path.join(checkpoint_dir(spark), "jobmart-tables")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

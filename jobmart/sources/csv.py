@@ -50,8 +50,8 @@ READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite `path` with a headed CSV folder; quotes are doubled, nothing trimmed."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write a headed CSV folder to `path`, which must not exist yet; quotes are doubled, nothing trimmed."""
+    df.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, na_tokens: list[str] | None = None) -> DataFrame:

@@ -12,12 +12,12 @@ from jobmart.sources.fs import exists
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` to `path` (a fresh folder) and return the table read back.
+    """Write `df` to `path`, which must not exist yet, and return the table read back.
 
     Reading back cuts the lineage, so later steps start from stored files and
     a lost executor only recomputes from here.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -53,11 +53,11 @@ class Snapshot:
             raise FileNotFoundError(f"no snapshot under {self.root}")
         return self.spark.read.parquet(self.table_path(name, sid))
 
-    def commit(self, tables: dict[str, DataFrame], snapshot_id: str | None = None) -> str:
+    def commit(self, tables: dict[str, DataFrame]) -> str:
         """Write every table, then publish the snapshot; raises if any write fails."""
-        sid = snapshot_id or uuid.uuid4().hex
+        sid = uuid.uuid4().hex
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.table_path(name, sid))
+            df.write.parquet(self.table_path(name, sid))
         record = self.spark.createDataFrame([(time.time_ns(), sid)], "committed_at bigint, snapshot string")
         record.coalesce(1).write.mode("append").json(self._pointer_path())
         return sid

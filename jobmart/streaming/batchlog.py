@@ -1,17 +1,20 @@
 """Per-micro-batch tables with atomic, repeatable commits.
 
-A streaming job that writes from `foreachBatch` stores each batch's output
-under `<root>/<table>/batch_id=<n>/` and, once every table of the batch is
-written, a marker under `<root>/_committed/batch_id=<n>/`.  Readers only see
-batches up to the newest marker, so a batch is visible whole or not at all.
-
-Spark re-runs a batch with the same id and the same input after a failure;
-because every write of batch `n` overwrites its own folders and reads no
-other batch, the re-run gives the same result and nothing is applied twice.
+A streaming job that writes from `foreachBatch` opens a `BatchLog` for each
+attempt at a batch.  The attempt's tables go to
+`<root>/<table>/batch_id=<n>/attempt=<id>/` and, once all are written, a marker
+goes to `<root>/_committed/batch_id=<n>/attempt=<id>/`.  Readers only see rows of
+marked attempts, so a batch is visible whole or not at all.
+
+Spark re-runs a batch with the same id and the same input after a failure.  The
+re-run is a new attempt beside the old one, and readers take one attempt of each
+batch, so nothing is overwritten and nothing is applied twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,29 +28,23 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The letter in front keeps an id of digits from being read as a number.
+        self.attempt = f"a{uuid.uuid4().hex}"
 
-    def path(self, table: str, batch_id: int | None = None) -> str:
-        base = f"{self.root}/{table}"
-        return base if batch_id is None else f"{base}/{BATCH_COL}={batch_id}"
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
     def save(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
-        """Write (or rewrite) one table of a batch and return it read back."""
-        return write_parquet(df, self.path(table, batch_id))
+        """Write one table of this attempt at a batch and return it read back."""
+        return write_parquet(df, f"{self.path(table)}/{BATCH_COL}={batch_id}/attempt={self.attempt}")
 
     def commit(self, batch_id: int) -> None:
         """Show readers all tables saved for the batch."""
         self.save("_committed", batch_id, self.spark.range(1))
 
-    def last_committed(self) -> int:
-        """The newest committed batch id, or -1."""
-        if not exists(self.spark, self.path("_committed")):
-            return -1
-        newest = self.spark.read.parquet(self.path("_committed")).agg(F.max(BATCH_COL)).first()[0]
-        return -1 if newest is None else int(newest)
-
     def read(self, table: str) -> DataFrame:
         """Rows of `table` from all committed batches, each with its `batch_id`."""
-        newest = self.last_committed()
-        if newest < 0:
+        if not exists(self.spark, self.path("_committed")):
             raise FileNotFoundError(f"no committed batch under {self.root}")
-        return self.spark.read.parquet(self.path(table)).where(F.col(BATCH_COL) <= newest)
+        committed = self.spark.read.parquet(self.path("_committed")).groupBy(BATCH_COL).agg(F.max("attempt").alias("attempt"))
+        return self.spark.read.parquet(self.path(table)).join(committed, [BATCH_COL, "attempt"], "left_semi").drop("attempt")

@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from jobmart.operators import listings
@@ -123,3 +124,16 @@ def test_laws_on_stored_pages(spark, medium):
             assert r["n"] == r["k"] == r["accepted"] <= 50
     lengths = postings.select(F.length("job_title").alias("n")).agg(F.min("n"), F.max("n")).first()
     assert lengths[0] >= 4 and lengths[1] <= 120
+
+
+def test_pages_that_cannot_be_parsed_are_counted(spark, monkeypatch):
+    pages, boards = frames(spark, [page(1, "b1", [card("Cook")]), page(2, "b2", []), page(3, "unknown", [])], [board("b1"), board("b2")])
+    seen = Observation()
+    listings.ingest(pages, boards, seen=seen).collect()
+    assert seen.get == {"pages": 3, "failed": 0, "failed_boards": []}
+
+    broken = F.when(F.col("page_id") > 1, F.array().cast(listings.RAW_CARDS))
+    monkeypatch.setattr(listings, "parse_cards", lambda *columns: broken)
+    seen = Observation()
+    assert listings.ingest(pages, boards, seen=seen).count() == 0
+    assert seen.get == {"pages": 3, "failed": 1, "failed_boards": ["b1"]}

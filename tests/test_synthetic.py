@@ -5,6 +5,8 @@ import math
 from pyspark.sql import functions as F
 
 from jobmart.operators import synthetic
+from jobmart.plans import jobs
+from jobmart.schemas import RAW_JOBS
 from jobmart.sources.tables import Tables
 
 
@@ -34,3 +36,12 @@ def test_quota_plan_law(spark, small):
         before += p["real_rows"] + p["generated_rows"]
     rows = synthetic.top_up_rows(plan, spark)
     assert rows.count() == sum(p["generated_rows"] for p in plan)
+
+
+def test_top_up_adds_rows_beside_the_raw_postings(spark, small, tmp_path):
+    raw = Tables(spark, small).raw_jobs
+    plan = jobs.quota_top_up(spark, small, 3000, str(tmp_path / "padded")).collect()
+    added = spark.read.schema(RAW_JOBS).parquet(str(tmp_path / "padded" / "raw_jobs"))
+    per_board = {r["source_name"]: r["count"] for r in added.groupBy("source_name").count().collect()}
+    assert per_board == {p["source_name"]: p["generated_rows"] for p in plan if p["generated_rows"]}
+    assert added.agg(F.min("_seq")).first()[0] > raw.agg(F.max("_seq")).first()[0]
