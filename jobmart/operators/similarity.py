@@ -78,7 +78,8 @@ def near_duplicates(
         "job_id",
         F.array_sort(F.array_distinct(F.transform(shingles(F.col("_words")), lambda s: F.xxhash64(s)))).alias("h"),
     )
-    digest = F.when(F.size("h") > 0, F.md5(F.array_join(F.col("h").cast("array<string>"), " ")))
+    # 128 bits: the same hash of the set from two starting values.
+    digest = F.when(F.size("h") > 0, F.struct(F.xxhash64("h").alias("a"), F.xxhash64(F.lit(1), "h").alias("b")))
     hashed = _stored(hashed.withColumn("digest", digest), "near_duplicates_shingles")
     # 1. One row per distinct shingle set, led by its smallest job_id.
     sets = hashed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("job_id").alias("rep"), F.any_value("h").alias("h"))
