@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.llm.rows import pair_blocks
 from jobmart.llm.texts import ready_workers
 from jobmart.llm.vectors import common_width, learn_centres, matrix, sample_matrix, usable_vectors
+from jobmart.operators.pairs import pair_blocks
 from jobmart.session import checkpoint_dir
 
 CELL_ROWS = 2_000

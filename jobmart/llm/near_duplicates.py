@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.rows import pair_blocks
 from jobmart.llm.texts import chunks, ready_workers, utf8_bytes
 from jobmart.operators.components import connected_components
+from jobmart.operators.pairs import pair_blocks
 from jobmart.session import checkpoint_dir
 
 BAND_ROWS = 8

@@ -11,22 +11,26 @@ description has a Jaccard similarity of at least `threshold` on word
 2. Each distinct set gets a MinHash signature computed natively: each of the
    `bands * rows` hash functions is an `array_min` over the set's hashed
    shingles, so no shingle is exploded into rows.
-3. Sets that agree in two bands share a bucket, and each set is compared with the
-   smallest-id member of every bucket it is in, the similarity verified exactly on
-   the hashed shingle sets.  Texts that share only boilerplate seldom agree in two
-   bands, and a set has many buckets, so an unlike first member in one of them
-   does not hide a repost.
+3. Sets that agree in two bands share a bucket.  Buckets only connect sets into
+   families; inside a family all sets are compared on their whole hashed shingles,
+   block by block.  A repost among many texts of one template is so found whichever
+   texts its buckets start with.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.aggregates import sorted_pairs
-from jobmart.session import new_run_dir
+from jobmart.operators.components import connected_components
+from jobmart.operators.pairs import pair_blocks
+from jobmart.session import new_run_dir, ship_library
 
 WORD = r"[\p{L}\p{N}]+"
+BLOCK_ROWS = 500
 
 
 def words(text: Column) -> Column:
@@ -50,12 +54,6 @@ def shingles(word_list: Column) -> Column:
     )
 
 
-def jaccard(a: Column, b: Column) -> Column:
-    inter = F.size(F.array_intersect(a, b))
-    union = F.size(F.array_union(a, b))
-    return F.when((F.size(a) == 0) | (F.size(b) == 0), F.lit(0.0)).otherwise(inter / union)
-
-
 def _stored(df: DataFrame, job: str) -> DataFrame:
     """`df` written once to a fresh work folder and read back, so later branches reuse it."""
     path = new_run_dir(df.sparkSession, job)
@@ -68,10 +66,36 @@ def _min_hash(hashes: Column, seed: int) -> Column:
     return F.array_min(F.transform(hashes, lambda x: F.xxhash64(x, F.lit(seed))))
 
 
+def _first_alike(table: pa.Table, threshold: float) -> pa.Table:
+    """(rep, found) for each set of a block pair that is similar to one with a smaller id: the smallest such id."""
+    table = table.sort_by("rep")
+    hashes = table["h"].combine_chunks()
+    sizes = hashes.value_lengths().to_numpy()
+    places = np.unique(hashes.flatten().to_numpy(), return_inverse=True)[1]
+    starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    left, within = table["_left"].to_numpy(), table["_within"][0].as_py()
+    first, marked = np.full(len(sizes), -1), np.zeros(places.max() + 1, bool)
+    for i in range(len(sizes) - 1):
+        # Sets that have their first match need no other.
+        if (first[i + 1 :] >= 0).all():
+            break
+        own, begin = places[starts[i] : starts[i + 1]], starts[i + 1]
+        marked[own] = True
+        shared = np.add.reduceat(marked[places[begin:]], starts[i + 1 : -1] - begin, dtype=np.int64)
+        marked[own] = False
+        alike = shared / (sizes[i + 1 :] + sizes[i] - shared) >= threshold
+        if not within:
+            alike &= left[i + 1 :] != left[i]
+        first[i + 1 :][alike & (first[i + 1 :] < 0)] = i
+    matched = np.flatnonzero(first >= 0)
+    return pa.table({"rep": table["rep"].take(pa.array(matched)), "found": table["rep"].take(pa.array(first[matched]))})
+
+
 def near_duplicates(
     jobs: DataFrame, threshold: float = 0.9, bands: int = 8, rows: int = 4, text_col: str = "job_description"
 ) -> DataFrame:
     """(job_id, dup_of): the smallest job_id found with a similar description, itself otherwise."""
+    ship_library(jobs.sparkSession)
     # The word list is its own column, computed once per row.
     split = jobs.select("job_id", words(F.col(text_col)).alias("_words"))
     hashed = split.select(
@@ -89,17 +113,12 @@ def near_duplicates(
     sets = _stored(sets.withColumn("bands", band_keys), "near_duplicates_sets")
     buckets = F.transform(sorted_pairs(F.col("bands"), "a", "b"), lambda p: F.xxhash64(p["a"], p["b"]))
     members = sets.select("rep", F.explode(buckets).alias("bucket"))
-    # 3. Each set against its buckets' first members, verified exactly.
+    # 3. Families of sets connected by buckets, all pairs of a family verified exactly.
     firsts = members.groupBy("bucket").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last").drop("last")
-    candidates = members.join(firsts, "bucket").where("first < rep").select("rep", "first").distinct()
-    mine = sets.select("rep", F.col("h").alias("h_rep"))
-    theirs = sets.select(F.col("rep").alias("first"), F.col("h").alias("h_first"))
-    verified = (
-        candidates.join(mine, "rep")
-        .join(theirs, "first")
-        .where(jaccard(F.col("h_rep"), F.col("h_first")) >= threshold)
-        .groupBy("rep")
-        .agg(F.min("first").alias("found"))
-    )
+    links = members.join(firsts, "bucket").where("first < rep").select("rep", "first")
+    families = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("family"))
+    blocks = pair_blocks(sets.select("rep", "h").join(families, "rep"), ["family"], "rep", BLOCK_ROWS)
+    found = blocks.groupBy("family", "_task").applyInArrow(lambda table: _first_alike(table, threshold), "rep string, found string")
+    verified = found.groupBy("rep").agg(F.min("found").alias("found"))
     answer = sets.select("digest", "rep").join(verified, "rep", "left").select("digest", F.coalesce("found", "rep").alias("dup_of"))
     return hashed.select("job_id", "digest").join(answer, "digest", "left").select("job_id", F.coalesce("dup_of", "job_id").alias("dup_of"))

@@ -70,6 +70,17 @@ def test_reposts_found_among_shared_boilerplate(spark):
     assert sum(got[f"B{i:03}"] == f"A{i:03}" for i in range(150)) >= 0.95 * 150
 
 
+def test_reposts_found_in_a_family_of_one_template(spark, monkeypatch):
+    # Made-up texts: 300 words of one template and 20 of their own (6% of the shingles), so any two are 0.88 alike; each is reposted with its last word changed.
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 100)
+    template, rows = " ".join(f"common{i}" for i in range(300)), []
+    for i in range(200):
+        own = " ".join(f"own{i}x{k}" for k in range(19))
+        rows += [(f"A{i:03}", f"{template} {own} last"), (f"B{i:03}", f"{template} {own} changed")]
+    got = {r["job_id"]: r["dup_of"] for r in similarity.near_duplicates(spark.createDataFrame(rows, "job_id string, job_description string")).collect()}
+    assert got == {job: f"A{job[1:]}" for job, _ in rows}
+
+
 def test_entities_match_union_find(tables):
     rows = entities.named_rows(tables.raw_jobs).collect()
     parent = {}
