@@ -47,6 +47,17 @@ def test_shards_are_even_and_keep_equal_texts(spark):
     assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_only_a_text_too_large_for_a_shard_is_cut(spark):
+    # Made-up rows: one text in a third of them, all others in pairs, and shards with room for an odd number.
+    texts = ["big"] * 1000 + [f"pair {i // 2}" for i in range(2000)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    places = {r["doc_id"]: r["shard"] for r in rows}
+    assert sorted(places) == list(range(3000))
+    assert all(sum(s == k for s in places.values()) == 375 for k in range(8))
+    assert all(places[i] == places[i + 1] for i in range(1000, 3000, 2))
+    assert max(sum(places[i] == k for i in range(1000)) for k in range(8)) == 375
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i * 7 % 90), None, [None, "a", "b", "c"][min(3, i % 9)]) for i in range(600)] + [(700, None, None, "d"), (701, "", None, "a")]
     found = mixing.mix_sources(spark.createDataFrame(rows, DOCS).withColumn("copies", F.lit("clash"))).collect()
