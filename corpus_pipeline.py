@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm import queries
-from jobmart.llm.language import UNKNOWN, identify_languages, learn_languages
+from jobmart.llm.language import identify_languages, learn_languages
 from jobmart.llm.mixing import mix_sources
 from jobmart.llm.near_duplicates import near_duplicates
 from jobmart.session import new_run_dir
@@ -19,9 +19,12 @@ from jobmart.sources.storage import write_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter; the predicted language replaces a missing `lang`."""
+    """Drop documents without any letter; the predicted language replaces a missing `lang`.
+
+    If no document has a `lang` to learn from, all become `und`.
+    """
     found = identify_languages(docs, learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
