@@ -28,8 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates (five-word shingles, similarity 0.8)."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the smallest doc_id of each group of near duplicates (five-word shingles, similarity 0.8).
+
+    Of rows that repeat a doc_id one stays, the smallest by its other columns.
+    """
+    kept = docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    others = F.struct(*[c for c in docs.columns if c != "doc_id"])
+    return kept.groupBy("doc_id").agg(F.min(others).alias("_row")).select("doc_id", "_row.*").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

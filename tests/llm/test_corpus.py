@@ -9,3 +9,9 @@ def test_documents_stay_when_no_language_is_given(spark):
     docs = spark.createDataFrame([(1, "some words", None, "a"), (2, "12 !?", None, "a"), (3, None, None, "a"), (4, "слово", None, "b")], DOCS)
     found = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in found) == [(1, "und"), (4, "und")]
+
+
+def test_repeated_rows_are_one_document(spark):
+    rows = [(1, "one text that comes three times", "en", "a")] * 3 + [(2, "another text that comes only once", "en", "a")]
+    found = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, found)) == [rows[0], rows[3]]
