@@ -21,10 +21,13 @@ from jobmart.sources.storage import write_parquet
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letter; the predicted language replaces a missing `lang`.
 
-    If no document has a `lang` to learn from, all become `und`.
+    If no document has a `lang` to learn from, all become `und`.  A document without
+    a doc_id gets one of at least 2**62, made from its text, so that later stages
+    can tell it from others.
     """
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
     found = identify_languages(docs, learn_languages(docs))
-    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}")).withColumns({"lang": F.coalesce("lang", "lang_pred"), "doc_id": F.coalesce("doc_id", made)}).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

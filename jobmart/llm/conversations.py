@@ -31,7 +31,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     A section holds up to 64 turns, so a long conversation is several rows whose
     texts join in order.  A turn without a role is by `unnamed`; one without text is
     left out, as are exact repeats; one without a number comes first.  A
-    conversation with no participant gives no row.
+    conversation with no participant gives no row.  Turns without a conversation id
+    are one conversation, whose id is null.
     """
     checkpoint_dir(turns.sparkSession)
     rows = turns.select(
@@ -39,8 +40,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     ).where("text is not null")
     rows = rows.withColumn("section", F.coalesce(F.floor(F.col("turn") / SECTION_TURNS), F.lit(-1)))
     sections = rows.groupBy("conv", "section").agg(F.sort_array(F.collect_set(F.struct("turn", "name", "text"))).alias("messages"))
-    speakers = rows.where(F.col("name") != SYSTEM).select("conv", F.col("name").alias("speaker")).distinct()
-    seen = sections.join(speakers, "conv").withColumn("parts", F.transform("messages", lambda m: _rendered(F.col("speaker"), m)))
+    speakers = rows.where(F.col("name") != SYSTEM).select(F.col("conv").alias("_conv"), F.col("name").alias("speaker")).distinct()
+    seen = sections.join(speakers, F.col("conv").eqNullSafe(F.col("_conv"))).withColumn("parts", F.transform("messages", lambda m: _rendered(F.col("speaker"), m)))
     # Runs along the parts with the length so far and the spans of trained bodies.
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<from:int,to:int>>").alias("spans"))
 

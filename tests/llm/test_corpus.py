@@ -1,6 +1,7 @@
 """Stages of the training corpus on small made-up rows."""
 
 import corpus_pipeline
+from jobmart.llm import conversations, sharding
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -15,3 +16,13 @@ def test_repeated_rows_are_one_document(spark):
     rows = [(1, "one text that comes three times", "en", "a")] * 3 + [(2, "another text that comes only once", "en", "a")]
     found = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
     assert sorted(map(tuple, found)) == [rows[0], rows[3]]
+
+
+def test_rows_without_a_key_stay(spark):
+    # Made-up documents and an invented chat turn whose ids are missing.
+    docs = spark.createDataFrame([(1, "some words", "en", "a"), (None, "other words", "en", "a")], DOCS)
+    ids = sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect())
+    assert ids[0] == 1 and ids[1] >= 2**62
+    assert {r["doc_id"] for r in sharding.shard_documents(docs, 2).collect()} == {1, None}
+    turns = spark.createDataFrame([(None, 0, "ann", "Hi"), (1, 0, "bob", "Yo")], "conv_id long, turn int, role string, text string")
+    assert {(r["conv_id"], r["speaker"]) for r in conversations.rotate_perspectives(turns).collect()} == {(None, "ann"), (1, "bob")}
