@@ -15,3 +15,9 @@ def _fs_path(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run, and nothing else."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
