@@ -41,12 +41,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each lower-cased word, and where each text's words start (with the end)."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each lower-cased word, and where each text's words start (with the end).
+
+    `between` tells for each byte value whether it separates words.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
     up, down = _powers(1 << max(19, int(len(data) - 1).bit_length()))
-    letter = ~_SPACE[data]
+    letter = ~between[data]
     begins, ends = letter.copy(), letter.copy()
     begins[1:] &= ~letter[:-1]
     ends[:-1] &= ~letter[1:]
@@ -68,7 +71,7 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     data, starts = utf8_bytes(column)
     sets = []
     for a, b in chunks(starts):
-        hashes, at = _word_hashes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
+        hashes, at = word_hashes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a])
         joined = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
         for k in range(words):
             joined = joined * np.uint64(_STEP) + hashes[k : k + len(joined)]

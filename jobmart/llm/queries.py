@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm.byte_bpe import decode_ids, encode_texts
+from jobmart.llm.centroids import cluster_vectors
 from jobmart.llm.conversations import rotate_perspectives
 from jobmart.llm.language import identify_languages, learn_languages
 from jobmart.llm.licenses import scan_licences
 from jobmart.llm.mixing import mix_sources
 from jobmart.llm.multi_index import nearest_neighbours
 from jobmart.llm.near_duplicates import near_duplicates
+from jobmart.llm.piece_bpe import decode_pieces, encode_pieces
 from jobmart.llm.sharding import shard_documents
+from jobmart.llm.signature_search import search_documents
 from jobmart.llm.token_files import read_token_files, write_token_files
 from jobmart.llm.vector_duplicates import vector_near_duplicates
 from jobmart.session import new_run_dir
@@ -100,3 +103,21 @@ def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """`docs` (doc_id, text) as numbers of tokens and digests of their ids and of the bytes they stand for."""
     both = decode_ids(encode_texts(docs, ranks).drop("text"), ranks)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document to subword pieces and decode them; digests show what comes back."""
+    with open(os.path.join(tokenizer_dir or os.environ[TOKENIZER_FOLDER], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    both = decode_pieces(encode_pieces(read(spark, tables_dir, "documents").select("doc_id", "text"), model).drop("text"), model)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in eight clusters after ten rounds."""
+    return cluster_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return search_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), 50)

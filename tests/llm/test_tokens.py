@@ -6,10 +6,11 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from jobmart.llm import byte_bpe, packing, token_files
+from jobmart.llm import byte_bpe, packing, piece_bpe, token_files
 
 # Made-up texts with runs of spaces, contractions, accents, long runs and rare characters.
 TEXTS = [None, "", " ", "Hello,  world!\n\n it's  12345 o'clock.\nNext", "\x1cA\x1fb c", "É café! Ünder ß x́   y　z", " \n a \n \n b  ", "z" * 700, "ab " * 900, "<|endoftext|> 日本語 \U0001f600", "don't. We'll,\tgo", "Same. Same."]
@@ -52,3 +53,16 @@ def test_byte_bpe_equals_the_library_and_decodes(spark):
         text = TEXTS[row["n"]] or ""
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(text), repr(text)
         assert bytes(row["decoded"]).decode() == text
+
+
+def test_pieces_equal_the_library_and_decode(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [*TEXTS, "a\0b", "▁x ▁▁y", " " * 3000, "-" * 777, "<s> </s> <0x41>", "Ａ\ufeff \u3000 e\u0301", "in" * 2000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n long, text string")
+    for row in piece_bpe.decode_pieces(piece_bpe.encode_pieces(docs, model), model).collect():
+        want = library.encode(texts[row["n"]] or "", add_bos=True, add_eos=True)
+        assert np.frombuffer(row["ids"], "<u4").tolist() == want, repr(texts[row["n"]])
+        assert row["decoded"] == library.decode(want)
+    assert piece_bpe.encode_pieces(docs.limit(0), model).count() == 0
