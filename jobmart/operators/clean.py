@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from jobmart.schemas import CLEANED_COLUMNS, RAW_TEXT_COLUMNS
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
 
 
-def conform_raw(raw: DataFrame) -> DataFrame:
-    """Project to the 14 raw text columns (missing ones as NULL) plus `_seq`.
+def conform_raw(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project to the 14 raw text columns (missing ones as NULL) plus `_seq` and the `keep` columns.
 
     A frame without `job_id` is rejected: keep-first deduplication by id would
     silently collapse it to one row.
@@ -27,7 +28,7 @@ def conform_raw(raw: DataFrame) -> DataFrame:
     if "_seq" not in raw.columns:
         raise ValueError("raw postings need an arrival-order column _seq")
     cols = [F.col(c).cast("string") if c in raw.columns else F.lit(None).cast("string").alias(c) for c in RAW_TEXT_COLUMNS]
-    return raw.select(*cols, F.col("_seq"))
+    return raw.select(*cols, F.col("_seq"), *keep)
 
 
 def with_labels(df: DataFrame, title: str, description: str, category: str, experience: str, employment: str) -> DataFrame:
@@ -56,15 +57,16 @@ def with_labels(df: DataFrame, title: str, description: str, category: str, expe
     return labelled.drop("_cat_text", "_exp_text", "_emp_text", "_cat_given", "_exp_given", "_emp_given")
 
 
-def clean_rows(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Clean every raw row, without deduplicating.
+def clean_rows(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean every raw row, without deduplicating; the `keep` columns pass unchanged.
 
     Empty `company_name`, `salary`, `skills` and `source_url` stay '' here;
     deduplication compares them that way and `finish_cleaned` turns them NULL.
     """
-    raw = spread(conform_raw(raw))
+    raw = spread(conform_raw(raw, keep))
     staged = raw.select(
         F.col("_seq"),
+        *keep,
         F.col("job_id"),
         clean_text("source_name", "Unknown").alias("source_name"),
         C.standardize_title("job_title").alias("job_title"),
@@ -104,6 +106,7 @@ def clean_rows(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFram
         "date_posted",
         "source_url",
         "scraped_at",
+        *keep,
     )
 
 
@@ -113,10 +116,10 @@ def with_duplicate_key(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def finish_cleaned(cleaned: DataFrame) -> DataFrame:
-    """Final column order, with empty optional text turned into NULL."""
+def finish_cleaned(cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Final column order, with empty optional text turned into NULL; the `keep` columns follow."""
     nulls = {"company_name", "salary", "skills", "source_url"}
-    return cleaned.select(*[empty_to_null(c).alias(c) if c in nulls else F.col(c) for c in CLEANED_COLUMNS])
+    return cleaned.select(*[empty_to_null(c).alias(c) if c in nulls else F.col(c) for c in CLEANED_COLUMNS], *keep)
 
 
 def salary_report(raw: DataFrame) -> DataFrame:

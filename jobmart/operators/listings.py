@@ -24,6 +24,7 @@ from jobmart.operators.partitioning import spread
 from jobmart.session import ship_library
 
 MAX_CARDS_PER_PAGE = rules.CARDS_PER_PAGE
+ERROR_TEXT_LIMIT = 500
 
 SELECTOR_FIELDS = {
     "card": "card_selectors",
@@ -49,13 +50,15 @@ RAW_CARD = T.StructType(
     ]
 )
 RAW_CARDS = T.ArrayType(RAW_CARD)
+# What reading a page gives: its cards, or NULL and the error's text.
+READ_PAGE = T.StructType([T.StructField("cards", RAW_CARDS), T.StructField("error", T.StringType())])
 
-_ARROW_CARDS = pa.list_(
+_ARROW_PAGE = pa.struct([("cards", pa.list_(
     pa.struct(
         [pa.field("card_pos", pa.int32())]
         + [pa.field(f.name, pa.string()) for f in RAW_CARD.fields if f.name != "card_pos"]
     )
-)
+)), ("error", pa.string())])
 
 _compiled: dict = {}
 
@@ -69,27 +72,33 @@ def _selectors_for(key: tuple):
 
 
 def _parse_cards(html, base_url, card, title, company, location, salary, date, description):
-    """Raw cards of each page (an Arrow batch of pages at a time)."""
+    """Raw cards of each page (an Arrow batch of pages at a time); a page that can't be read has its error instead."""
     from jobmart.functions.html import extract_cards
 
     sels = [s.to_pylist() for s in (card, title, company, location, salary, date, description)]
     out = []
     for i, (page, base) in enumerate(zip(html.to_pylist(), base_url.to_pylist())):
         if page is None or sels[0][i] is None:
-            out.append([])
+            out.append({"cards": []})
             continue
         key = tuple(tuple(s[i] or ()) for s in sels)
-        out.append(extract_cards(page, base, _selectors_for(key)))
-    return pa.array(out, type=_ARROW_CARDS)
+        try:
+            out.append({"cards": extract_cards(page, base, _selectors_for(key))})
+        except Exception as error:  # a malformed page costs its own rows only, whatever is wrong with it
+            out.append({"error": f"{type(error).__name__}: {error}"[:ERROR_TEXT_LIMIT]})
+    return pa.array(out, type=_ARROW_PAGE)
 
 
 # Marked non-deterministic only so the optimizer evaluates it once per page
 # instead of copying it into every expression that reads its result.
-parse_cards = F.arrow_udf(_parse_cards, RAW_CARDS).asNondeterministic()
+parse_cards = F.arrow_udf(_parse_cards, READ_PAGE).asNondeterministic()
 
 
 def pages_with_cards(pages: DataFrame, boards: DataFrame) -> DataFrame:
-    """Every page with its board's settings and its raw `cards`: empty for unknown boards, NULL if it can't be parsed."""
+    """Every page with its board's settings and its raw `cards`: empty for unknown boards, NULL if it can't be parsed.
+
+    `error` tells what went wrong with such a page; `known_board` and `has_html` are flags.
+    """
     ship_library(pages.sparkSession)
     if not pages.isStreaming:
         # Parsing is CPU-bound Python; a table stored as few large splits
@@ -97,14 +106,18 @@ def pages_with_cards(pages: DataFrame, boards: DataFrame) -> DataFrame:
         pages = spread(pages)
     profile = boards.select("source_name", "base_url", "strict_location", *SELECTOR_FIELDS.values())
     joined = pages.select("page_id", "source_name", "url", "html", "fetched_at").join(profile, "source_name", "left")
-    cards = parse_cards(F.col("html"), F.col("base_url"), *[F.col(c) for c in SELECTOR_FIELDS.values()])
-    return joined.select(
+    known = F.col("card_selectors").isNotNull()
+    read = F.when(known, parse_cards(F.col("html"), F.col("base_url"), *[F.col(c) for c in SELECTOR_FIELDS.values()]))
+    return joined.withColumn("_read", read).select(
         "page_id",
         "source_name",
         "url",
         "fetched_at",
         F.coalesce(F.col("strict_location"), F.lit(False)).alias("strict_location"),
-        F.when(F.col("card_selectors").isNotNull(), cards).otherwise(F.array().cast(RAW_CARDS)).alias("cards"),
+        F.when(known, F.col("_read.cards")).otherwise(F.array().cast(RAW_CARDS)).alias("cards"),
+        F.col("_read.error").alias("error"),
+        known.alias("known_board"),
+        (F.coalesce("html", F.lit("")) != "").alias("has_html"),
     )
 
 
@@ -189,6 +202,20 @@ def quality_report(pages: DataFrame, boards: DataFrame) -> DataFrame:
     )
 
 
+def failed_pages(pages: DataFrame, boards: DataFrame, max_cards: int = MAX_CARDS_PER_PAGE) -> DataFrame:
+    """Every page that gives no postings, the first `reason` that applies, and the `error` text of unreadable ones."""
+    judged = with_quality(accepted_cards(pages_with_cards(pages, boards), max_cards))
+    reason = (
+        F.when(~F.col("known_board"), "unknown_board")
+        .when(~F.col("has_html"), "no_html")
+        .when(F.col("cards").isNull(), "error")
+        .when(F.size("cards") == 0, "no_cards")
+        .when(F.col("n_accepted") == 0, "all_rejected")
+        .when(~F.col("passes"), "low_quality")
+    )
+    return judged.select("page_id", "source_name", "url", "fetched_at", reason.alias("reason"), "error").where(F.col("reason").isNotNull())
+
+
 def postings_from_pages(gated: DataFrame) -> DataFrame:
     """One raw posting per accepted card of every passing page."""
     rows = gated.where("passes").select(

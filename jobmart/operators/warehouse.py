@@ -117,14 +117,18 @@ def _seed_if_empty(skills: DataFrame) -> DataFrame:
     return current.unionByName(seed_skills(skills.sparkSession))
 
 
-def merge_job_skills(job_skills: DataFrame, tags: DataFrame, skills: DataFrame) -> DataFrame:
-    """The old bridge plus each new resolved (job_id, skill_id) pair not yet present."""
+def new_job_skills(job_skills: DataFrame, tags: DataFrame, skills: DataFrame) -> DataFrame:
+    """Each tagged (job_id, skill_id) pair that the bridge doesn't hold yet; unknown skills are dropped."""
     resolved = tags.join(skills.select(F.col("skill_name").alias("skill"), "skill_id"), "skill", "inner").select(
         "job_id", "skill_id"
     )
+    return resolved.distinct().join(job_skills, ["job_id", "skill_id"], "left_anti")
+
+
+def merge_job_skills(job_skills: DataFrame, tags: DataFrame, skills: DataFrame) -> DataFrame:
+    """The old bridge plus each new resolved (job_id, skill_id) pair not yet present."""
     old = job_skills.select("job_id", "skill_id")
-    new = resolved.distinct().join(old, ["job_id", "skill_id"], "left_anti")
-    return old.distinct().unionByName(new)
+    return old.distinct().unionByName(new_job_skills(old, tags, skills))
 
 
 def evolve_schema(older: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.operators import clean, dedupe, listings, skills as skill_ops, synthetic, validation, warehouse
+from jobmart.operators import changes, clean, consolidate, dedupe, history, listings, market, skills as skill_ops, synthetic, validation, warehouse
 from jobmart.plans.reports import _open
 from jobmart.session import new_run_dir
 from jobmart.sources import bi
@@ -24,6 +24,8 @@ from jobmart.schemas import RAW_JOBS, RAW_TEXT_COLUMNS
 
 log = logging.getLogger("jobmart")
 DEFAULT_AS_OF = "2026-01-15"
+# The log holds so many lines of a report at most; the written table has all rows.
+LOGGED_LINES = 1_000
 
 
 def _out(spark: SparkSession, job: str, output_dir: str | None) -> str:
@@ -49,6 +51,23 @@ def ingest_listings(
     return result
 
 
+def failed_pages(spark: SparkSession, tables_dir: str, max_cards: int = listings.MAX_CARDS_PER_PAGE, output_dir: str | None = None) -> DataFrame:
+    """List every listing page that gives no postings, with the reason.
+
+    The written table also holds the error text of pages that could not be read.
+    Warnings name the failures by board and reason, and each board's most frequent errors.
+    """
+    t = _open(spark, tables_dir)
+    failed = write_parquet(listings.failed_pages(t.listing_pages, t.boards, max_cards), _out(spark, "failed_pages", output_dir))
+    reasons = failed.groupBy("source_name", "reason").agg(F.count(F.lit(1)).alias("pages"))
+    errors = failed.where(F.col("error").isNotNull()).groupBy("source_name", "error").agg(F.count(F.lit(1)).alias("pages"))
+    for board, reason, pages in reasons.orderBy("source_name", "reason").limit(LOGGED_LINES).collect():
+        log.warning("%s: %d listing pages without postings (%s)", board, pages, reason)
+    for board, error, pages in errors.orderBy(F.desc("pages"), "source_name", "error").limit(LOGGED_LINES).collect():
+        log.warning("%s: %d listing pages could not be read: %s", board, pages, error)
+    return failed.drop("error")
+
+
 def clean_postings_table(spark: SparkSession, raw: DataFrame, output_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Clean and deduplicate `raw`, write it to `output_dir`, report rows removed."""
     rows_in = Observation("raw_rows")
@@ -69,6 +88,20 @@ def clean_postings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, ou
     return clean_postings_table(spark, raw, _out(spark, "clean_postings", output_dir), as_of)
 
 
+def consolidate_postings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Write one complete cleaned row per posting, merged from all its copies."""
+    raw = _open(spark, tables_dir).raw_jobs
+    return write_parquet(consolidate.consolidate_postings(raw, as_of), _out(spark, "consolidate_postings", output_dir))
+
+
+def posting_history(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Write every version of each posting, with the time it was valid and how often it was seen."""
+    out = _out(spark, "posting_history", output_dir)
+    # Cleaned once: the rows are read for their digests first, then for their texts.
+    seen = write_parquet(history.sightings(_open(spark, tables_dir).raw_jobs, as_of), os.path.join(out, "sightings"))
+    return write_parquet(history.posting_versions(seen), os.path.join(out, "versions"))
+
+
 def extract_job_skills(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the job-skill pairs and the jobs with their skills text; return the pairs."""
     out = _out(spark, "extract_job_skills", output_dir)
@@ -150,6 +183,56 @@ def load_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | No
     return jobs
 
 
+def load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jobs that a full refresh from job_updates would add, remove or change."""
+    t = _open(spark, tables_dir)
+    return changes.table_changes(t.jobs, warehouse.prepare_batch(t.job_updates)[0])
+
+
+def start_star(spark: SparkSession, jobs: DataFrame, job_skills: DataFrame, skills: DataFrame, warehouse_dir: str) -> str:
+    """The first snapshot of a star whose summaries are kept: the only time that all jobs are counted."""
+    cells, counts = market.market_cells(jobs), market.skill_counts(job_skills)
+    return Snapshot(spark, warehouse_dir).commit({"jobs": jobs, "job_skills": job_skills, "skills": skills, "market_cells": cells, "skill_counts": counts})
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, tags: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Upsert a batch with its skill tags into the live star and bring its summaries up to date.
+
+    The summaries change by what the batch's jobs were and now are; other jobs are not
+    counted again.  Tables, summaries and rejected rows are committed as one snapshot.
+    Applying a batch twice changes nothing.
+    """
+    store = Snapshot(spark, warehouse_dir)
+    live = store.current_id()
+    jobs, job_skills, skills = (store.read(name, live) for name in ("jobs", "job_skills", "skills"))
+    work = new_run_dir(spark, "apply_batch")
+    updates, rejected = warehouse.prepare_batch(batch)
+    updates = write_parquet(updates, os.path.join(work, "updates"))
+    before = jobs.join(updates.select("job_id"), "job_id", "left_semi")
+    cells = market.updated_cells(store.read("market_cells", live), market.market_cells(before, -1), market.market_cells(updates))
+    new_skills = write_parquet(warehouse.merge_skills(skills, tags), os.path.join(work, "skills"))
+    new_jobs = warehouse.conform_jobs(jobs.join(updates.select("job_id"), "job_id", "left_anti")).unionByName(updates)
+    known = tags.join(jobs.select("job_id").union(updates.select("job_id")), "job_id", "left_semi")
+    pairs = write_parquet(warehouse.new_job_skills(job_skills, known, new_skills), os.path.join(work, "new_pairs"))
+    cells = write_parquet(cells, os.path.join(work, "cells"))
+    counts = write_parquet(market.updated_skill_counts(store.read("skill_counts", live), pairs), os.path.join(work, "skill_counts"))
+    tables = {"jobs": new_jobs, "skills": new_skills, "job_skills": job_skills.distinct().unionByName(pairs), "market_cells": cells, "skill_counts": counts}
+    summaries = market.market_summaries(cells, counts, new_skills)
+    return store.read("summaries", store.commit(tables | {"summaries": summaries, "quarantine": rejected}))
+
+
+def incremental_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply job_updates and skill_tags to the star; returns its market summaries.
+
+    A warehouse folder without a star yet gets one from the stored tables first.
+    """
+    t = _open(spark, tables_dir)
+    out = _out(spark, "warehouse", warehouse_dir)
+    if Snapshot(spark, out).current_id() is None:
+        start_star(spark, t.jobs, t.job_skills, t.skills, out)
+    return apply_batch(spark, t.job_updates, t.skill_tags, out)
+
+
 def export_bi_bundle(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = _open(spark, tables_dir)
     datasets = bi.bi_datasets(t.jobs, t.job_skills, t.skills)

@@ -8,8 +8,9 @@ decides whether to show, collect or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobmart.operators import clean, dashboard, dedupe, entities, exploration, listings, measures, models, similarity, summaries, warehouse
+from jobmart.operators import clean, dashboard, dedupe, entities, exploration, history, listings, measures, models, sequences, similarity, summaries, terms, warehouse
 from jobmart.session import apply_defaults
 from jobmart.sources.tables import Tables
 
@@ -290,3 +291,25 @@ def skill_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skill pairs ranked by how much more often they share a job than chance."""
     t = _open(spark, tables_dir)
     return dashboard.skill_pair_lift(t.job_skills, t.skills)
+
+
+def discover_skill_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Terms that set each category's descriptions apart and that the skill dictionary misses."""
+    return terms.discover_skill_terms(_open(spark, tables_dir).jobs, k)
+
+
+def hiring_sequences(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Common orders in which companies begin to hire for job categories."""
+    return sequences.hiring_sequences(_open(spark, tables_dir).jobs, min_share)
+
+
+def open_postings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies open on each day per category, with those opening and those last seen."""
+    return history.open_postings_by_day(history.lifetimes(clean.clean_rows(_open(spark, tables_dir).raw_jobs)))
+
+
+def posting_survival(spark: SparkSession, tables_dir: str, grace: int = 14) -> DataFrame:
+    """How long vacancies stay open per category, as survival curves."""
+    cleaned = clean.clean_rows(_open(spark, tables_dir).raw_jobs)
+    last_scrapes = cleaned.groupBy("source_name").agg(F.to_date(F.max("scraped_at")).alias("last_scrape"))
+    return history.posting_survival(history.lifetimes(cleaned), last_scrapes, grace)

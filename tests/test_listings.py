@@ -133,7 +133,7 @@ def test_pages_that_cannot_be_parsed_are_counted(spark, monkeypatch):
     assert seen.get == {"pages": 3, "failed": 0, "failed_boards": []}
 
     broken = F.when(F.col("page_id") > 1, F.array().cast(listings.RAW_CARDS))
-    monkeypatch.setattr(listings, "parse_cards", lambda *columns: broken)
+    monkeypatch.setattr(listings, "parse_cards", lambda *columns: F.struct(broken.alias("cards"), F.lit("made-up failure").alias("error")))
     seen = Observation()
     assert listings.ingest(pages, boards, seen=seen).count() == 0
     assert seen.get == {"pages": 3, "failed": 1, "failed_boards": ["b1"]}
