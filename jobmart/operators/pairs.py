@@ -11,7 +11,8 @@ def pair_blocks(df: DataFrame, group: list[str], key: str, block_rows: int, gues
 
     Hosts meet each other (if `among_hosts`) and every guest; guests don't meet each
     other.  A group is cut into blocks of about `block_rows`, so a task never holds
-    more than two blocks.  Adds `_task` (with `group`, the key to group by), `_left`
+    more than two blocks.  The result is dealt out by `group` and `_task` together, as
+    grouping alone would leave all tasks of a group where the group was joined.  Adds `_task` (with `group`, the key to group by), `_left`
     (the side of a row) and `_within` (one block, each pair of whose rows counts).
     """
     rows = df.withColumn("_guest", F.lit(False) if guest is None else guest)
@@ -34,4 +35,4 @@ def pair_blocks(df: DataFrame, group: list[str], key: str, block_rows: int, gues
     as_host = F.concat(with_hosts, with_guests) if among_hosts else with_guests
     placed = rows.join(blocks, group).withColumn("_own", own)
     placed = placed.withColumn("_tasks", F.when(F.col("_guest"), as_guest).otherwise(as_host))
-    return placed.select("*", F.explode("_tasks").alias("_t")).select(*df.columns, "_t.*")
+    return placed.select("*", F.explode("_tasks").alias("_t")).select(*df.columns, "_t.*").repartition(*group, "_task")

@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +97,4 @@ def _run_stages(spark: SparkSession, tables_dir: str, out: str, skip_ingest: boo
     bridge = tags.join(skills.select(F.col("skill_name").alias("skill"), "skill_id"), "skill").select("job_id", "skill_id")
 
     datasets = bi.bi_datasets(cleaned, bridge, skills, fact=fact.select(*cleaned.columns))
-    # A stopped export leaves only files that nothing points to.
-    bundle = os.path.join(out, "bi", uuid.uuid4().hex)
-    return bi.export_bi_bundle(spark, datasets, bundle).withColumn("path", F.concat(F.lit(bundle + "/"), "dataset"))
+    return bi.export_bi_bundle(spark, datasets, os.path.join(out, "bi"))

@@ -18,7 +18,7 @@ from jobmart.operators import changes, clean, consolidate, dedupe, history, list
 from jobmart.plans.reports import _open
 from jobmart.session import new_run_dir
 from jobmart.sources import bi
-from jobmart.sources.csv import read_csv, write_csv
+from jobmart.sources.csv import read_csv, replace_csv
 from jobmart.sources.storage import Snapshot, write_parquet
 from jobmart.schemas import RAW_JOBS, RAW_TEXT_COLUMNS
 
@@ -236,7 +236,7 @@ def incremental_load(spark: SparkSession, tables_dir: str, warehouse_dir: str |
 def export_bi_bundle(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = _open(spark, tables_dir)
     datasets = bi.bi_datasets(t.jobs, t.job_skills, t.skills)
-    return bi.export_bi_bundle(spark, datasets, _out(spark, "bi_bundle", output_dir))
+    return bi.export_bi_bundle(spark, datasets, _out(spark, "bi_bundle", output_dir)).drop("path")
 
 
 def bi_csv_reload(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -248,11 +248,11 @@ def bi_csv_reload(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def csv_round_trip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write raw postings as CSV and read them back with the declared raw schema."""
-    out = os.path.join(_out(spark, "csv_round_trip", output_dir), "raw_jobs")
+    out = _out(spark, "csv_round_trip", output_dir)
     raw = _open(spark, tables_dir).raw_jobs
-    write_csv(raw.select(*RAW_TEXT_COLUMNS, "_seq"), out)
+    written = replace_csv({"raw_jobs": raw.select(*RAW_TEXT_COLUMNS, "_seq")}, out)
     schema = T.StructType([f for f in RAW_JOBS.fields if f.name != "_ingested_at"])
-    back = read_csv(spark, out, schema)
+    back = read_csv(spark, written["raw_jobs"], schema)
     return back.select("_seq", *RAW_TEXT_COLUMNS)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +10,7 @@ from jobmart.operators import skills as skill_ops
 from jobmart.operators import summaries
 from jobmart.schemas import JOB_COLUMNS, JOBS
 from jobmart.session import checkpoint_dir
-from jobmart.sources.csv import read_csv, write_csv
+from jobmart.sources.csv import current_csv, read_csv, replace_csv
 
 DATASET_ORDER = [
     "jobs",
@@ -64,20 +62,17 @@ def bi_datasets(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame, fact:
 
 
 def export_bi_bundle(spark: SparkSession, datasets: dict[str, DataFrame], output_dir: str) -> DataFrame:
-    """Write each dataset as headed CSV under `output_dir/<name>`; returns (dataset, row_count).
+    """Write all datasets as headed CSV under `output_dir`; returns (dataset, row_count, path).
 
+    A further export into the same folder replaces all datasets at once for readers.
     Row counts are observed while writing, so no dataset is computed twice.
     A sorted dataset is range-partitioned by its sort, so its part files are
     in order too.
     """
-    counts = []
-    for name in DATASET_ORDER:
-        df = datasets[name]
-        obs = Observation(f"rows_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        write_csv(observed, os.path.join(output_dir, name))
-        counts.append((name, int(obs.get["n"])))
-    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+    rows = {name: Observation(f"rows_{name}") for name in DATASET_ORDER}
+    paths = replace_csv({name: datasets[name].observe(rows[name], F.count(F.lit(1)).alias("n")) for name in DATASET_ORDER}, output_dir)
+    counts = [(name, int(rows[name].get["n"]), paths[name]) for name in DATASET_ORDER]
+    return spark.createDataFrame(counts, "dataset string, row_count bigint, path string")
 
 
 def dataset_schemas() -> dict[str, T.StructType]:
@@ -125,7 +120,7 @@ def dataset_schemas() -> dict[str, T.StructType]:
 
 def reload_bi_bundle(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """Read the nine CSV datasets back with declared types; empty fields are NULL."""
-    return {name: read_csv(spark, os.path.join(output_dir, name), schema, na_tokens=[""]) for name, schema in dataset_schemas().items()}
+    return {name: read_csv(spark, current_csv(spark, output_dir, name), schema, na_tokens=[""]) for name, schema in dataset_schemas().items()}
 
 
 def column_report(datasets: dict[str, DataFrame]) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobmart.sources.storage import Snapshot
+
 # Whole values read as missing, as common CSV tooling treats them.
 NA_TOKENS = [
     "",
@@ -54,6 +58,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).csv(path)
 
 
+def replace_csv(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Make `tables` the CSV tables of `root`; returns the folder of each one's files.
+
+    They are written beside those there already, and `current_csv` switches to them
+    once all are whole, so no reader finds a mix of old and new.
+    """
+    store, version = Snapshot(next(iter(tables.values())).sparkSession, root), uuid.uuid4().hex
+    paths = {name: store.table_path(name, version) for name in tables}
+    for name, df in tables.items():
+        write_csv(df, paths[name])
+    store.publish(version)
+    return paths
+
+
+def current_csv(spark: SparkSession, root: str, name: str) -> str:
+    """The folder that holds a table's newest files under `root`."""
+    store = Snapshot(spark, root)
+    version = store.current_id()
+    if version is None:
+        raise FileNotFoundError(f"no CSV tables under {root}")
+    return store.table_path(name, version)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, na_tokens: list[str] | None = None) -> DataFrame:
     """Read a headed CSV folder into `schema`, matching columns by header name.
 

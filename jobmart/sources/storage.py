@@ -58,6 +58,10 @@ class Snapshot:
         sid = uuid.uuid4().hex
         for name, df in tables.items():
             df.write.parquet(self.table_path(name, sid))
+        self.publish(sid)
+        return sid
+
+    def publish(self, sid: str) -> None:
+        """Switch readers to a snapshot whose tables are all written."""
         record = self.spark.createDataFrame([(time.time_ns(), sid)], "committed_at bigint, snapshot string")
         record.coalesce(1).write.mode("append").json(self._pointer_path())
-        return sid

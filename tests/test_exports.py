@@ -39,6 +39,17 @@ def test_exported_datasets_read_back(spark, star, tmp_path):
     assert [tuple(r) for r in back["skill_demand_summary"].collect()] == [(1, "Excel", 2), (2, "SQL", 1)]
 
 
+def test_second_export_replaces_the_first(spark, star, tmp_path):
+    folder = str(tmp_path / "bundle")
+    old = bi.export_bi_bundle(spark, bi.bi_datasets(*star), folder)
+    jobs, bridge, skills = star
+    bi.export_bi_bundle(spark, bi.bi_datasets(jobs.where("job_id = 'J1'"), bridge, skills), folder)
+    back = bi.reload_bi_bundle(spark, folder)
+    assert (back["jobs"].count(), back["skill_demand_summary"].count()) == (1, 2)
+    # Files that a reader opened before stay as they were.
+    assert spark.read.option("header", True).csv(old.where("dataset = 'jobs'").first()["path"]).count() == 2
+
+
 def test_csv_keeps_text_and_existing_files(spark, tmp_path):
     # Made-up texts that CSV files often damage.
     rows = [(1, 'a "quoted", word'), (2, "two\nlines"), (3, "  spaces  "), (4, "back\\slash"), (5, None), (6, "ភ្នំពេញ")]
