@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +23,7 @@ SLOT_FACTORS = (1_640_531_527, 2_146_121_005)
 _letters = np.full(256, 32, np.uint8)
 _letters[ord("a") : ord("z") + 1] = _letters[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _letters[128:] = np.arange(128, 256)
-_any_letter = re.compile(r"[^\W\d_]")
+_any_letter = regex.compile(r"\p{L}")
 
 
 @dataclass

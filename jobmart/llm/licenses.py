@@ -25,12 +25,19 @@ NOTICES = {
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
     "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "cc0 1 0 universal": "cc0",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "the artistic license": "artistic",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "redistribution and use in source and binary forms": "bsd",
     "all rights reserved": "proprietary",
 }
 TAG = "spdx license identifier"
 # Licences that allow reuse, changes and sale with no more than attribution.
-PERMISSIVE = {"mit", "apache-2", "bsd", "isc", "zlib", "unlicense", "cc0", "cc-by"}
+PERMISSIVE = {"mit", "apache-2", "bsd", "isc", "zlib", "unlicense", "cc0", "cc-by", "bsl", "artistic"}
 
 _tagged = re.compile(r"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)", re.I)
 _token = re.compile(r"[()]|[^\s()]+")
@@ -42,7 +49,7 @@ _words = bytes(c if c >= 128 or chr(c).isdigit() or chr(c).islower() else c + 32
 def licence_label(identifier: str) -> str:
     """The label of an identifier, its version and suffixes dropped: `Apache-2.0` is `apache-2`."""
     name = re.sub(r"(-only|-or-later|\+)$", "", identifier.lower())
-    for family in ("cc-by-nc", "cc-by-sa", "cc-by", "cc0", "lgpl", "agpl", "gpl", "mpl", "bsd"):
+    for family in ("cc-by-nc", "cc-by-nd", "cc-by-sa", "cc-by", "cc0", "lgpl", "agpl", "gpl", "mpl", "bsd", "epl", "bsl", "artistic"):
         if name.startswith(family):
             return family
     return re.sub(r"\.0$", "", name)

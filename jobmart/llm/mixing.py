@@ -14,6 +14,8 @@ MAX_COPIES = 2
 NEWTON_STEPS = 40
 SETTLING_ROUNDS = 3
 TOLERANCE = 1e-6
+# Sources up to which their figures are sent to every task.
+MOST_SENT = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -75,16 +77,21 @@ def balanced_rates(classes: DataFrame, targets: DataFrame) -> DataFrame:
     return classes.join(tilts, "number").select("number", "class", "prior", "n", rate.alias("rate"))
 
 
-def _settle(mixed: DataFrame) -> DataFrame:
+def _per_source(rows: DataFrame, sources: int) -> DataFrame:
+    """`rows`, one for each source, sent to every task if that is few enough, so that a large source stays spread."""
+    return F.broadcast(rows) if sources <= MOST_SENT else rows
+
+
+def _settle(mixed: DataFrame, sources: int) -> DataFrame:
     """Give one document of each source a copy more or less, the one that best closes the gap to the target."""
     gaps = mixed.groupBy("number").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
     left = F.abs(F.abs("gap") - F.col("size"))
     open_rows = F.when(F.col("gap") > 0, F.col("copies") < MAX_COPIES).otherwise(F.col("copies") > 0) & (left < F.abs("gap"))
     # Of documents alike in size and copies one will do, so that few rows of a source meet.
     alike = mixed.groupBy("number", "size", "copies").agg(F.min("id").alias("id"))
-    chosen = alike.join(gaps, "number").where(open_rows).groupBy("number").agg(F.min_by("id", F.struct(left, "id")).alias("chosen"), F.first(F.signum("gap")).alias("step"))
+    chosen = alike.join(_per_source(gaps, sources), "number").where(open_rows).groupBy("number").agg(F.min_by("id", F.struct(left, "id")).alias("chosen"), F.first(F.signum("gap")).alias("step"))
     changed = F.when(F.col("id") == F.col("chosen"), F.col("copies") + F.col("step").cast("int")).otherwise(F.col("copies"))
-    return mixed.join(chosen, "number", "left").withColumn("copies", changed).drop("chosen", "step")
+    return mixed.join(_per_source(chosen, sources), "number", "left").withColumn("copies", changed).drop("chosen", "step")
 
 
 def mix_sources(
@@ -105,7 +112,8 @@ def mix_sources(
     steps = F.lit(16) if prior is None else F.greatest(F.lit(1), F.least(F.lit(31), F.round(prior * 16)))
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), (steps / 16.0).cast("double").alias("prior")).checkpoint()
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share).checkpoint()
-    placed = rows.join(sources, rows["source"].eqNullSafe(sources["source"])).select("id", "size", "prior", "number", "source_size", "target", _size_class(F.col("size")).alias("class")).checkpoint()
+    count = sources.count()
+    placed = rows.join(_per_source(sources, count), rows["source"].eqNullSafe(sources["source"])).select("id", "size", "prior", "number", "source_size", "target", _size_class(F.col("size")).alias("class")).checkpoint()
     classes = placed.groupBy("number", "class", "prior").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")).checkpoint()
     before = Window.partitionBy("number").orderBy("class", "prior").rowsBetween(Window.unboundedPreceding, -1)
     rates = balanced_rates(classes, sources).withColumn("before", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(before), F.lit(0.0))).drop("n")
@@ -114,5 +122,5 @@ def mix_sources(
     copies = F.least(F.lit(MAX_COPIES), F.floor(so_far + F.col("rate")) - F.floor(so_far)).cast("int")
     mixed = ranked.select("id", "number", "size", "source_size", "target", copies.alias("copies")).checkpoint()
     for _ in range(SETTLING_ROUNDS):
-        mixed = _settle(mixed).checkpoint()
+        mixed = _settle(mixed, count).checkpoint()
     return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", "copies")

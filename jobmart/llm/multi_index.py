@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.texts import ready_workers
-from jobmart.llm.vectors import common_width, learn_centres, matrix, sample_matrix, usable_vectors
+from jobmart.llm.vectors import learn_centres, matrix, sample_matrix, usable_vectors, vector_widths
 from jobmart.operators.pairs import pair_blocks
 from jobmart.session import checkpoint_dir
 
@@ -51,8 +51,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col:
     """The `k` nearest other rows by Euclidean distance of each row for which `queries` holds.
 
     Returns `query_id`, `rank` (from 1), the id and `score` (the distance), ties by
-    smaller id.  Vectors that are null, zero, of an unusual width, or hold null or
-    non-finite components take no part.
+    smaller id.  Vectors that are null, zero or hold null or non-finite components
+    take no part; others are compared with those of their own width.  Rows with the
+    query's own id are never its neighbours.
 
     Both halves of the vectors are quantised separately by centres learned from a
     bounded sample; a pair of centres is a cell.  A query first looks through the
@@ -64,12 +65,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col:
     ready_workers(spark)
     checkpoint_dir(spark)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
-    width = common_width(rows, "vector")
+    found = spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
+    for width in vector_widths(rows, "vector"):
+        found = found.union(_nearest_of_width(rows.where(F.size("vector") == width), width, k))
+    return found
+
+
+def _nearest_of_width(rows: DataFrame, width: int, k: int) -> DataFrame:
+    """`nearest_neighbours` among vectors with `width` components."""
     sample, half = sample_matrix(rows, "id", "vector", width), width // 2
     count = min(MAX_CENTRES, max(1, round(math.sqrt(rows.count() / CELL_ROWS))))
     halves = [learn_centres(part, count) for part in (sample[:, :half], sample[:, half:])]
     if not len(sample):
-        return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
     across = len(halves[1])
 
     @F.arrow_udf("cell int, off_first double, off_second double")
@@ -96,12 +104,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col:
         return pa.array([nearest_cells(a, b, entries, FIRST_ENTRIES) for a, b in zip(*distances(column))], pa.list_(pa.int32()))
 
     @F.arrow_udf("array<int>")
-    def other_cells(column: pa.Array, limits: pa.Array) -> pa.Array:
+    def other_cells(column: pa.Array, limits: pa.Array, visited: pa.Array) -> pa.Array:
         result = []
-        for a, b, limit in zip(*distances(column), limits.to_numpy(zero_copy_only=False)):
+        for a, b, limit, cells in zip(*distances(column), limits.to_numpy(zero_copy_only=False), visited):
             least = np.maximum(0, np.repeat(np.sqrt(a), across) - spread[0]) ** 2 + np.maximum(0, np.tile(np.sqrt(b), len(a)) - spread[1]) ** 2
             open_cells = (entries > 0) & (least <= limit**2 * (1 + 1e-9) + 1e-9)
-            open_cells[nearest_cells(a, b, entries, FIRST_ENTRIES)] = False
+            open_cells[cells.values.to_numpy()] = False
             result.append(np.flatnonzero(open_cells))
         return pa.array(result, pa.list_(pa.int32()))
 
@@ -127,10 +135,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col:
         tasks = pair_blocks(both, ["cell"], "id", BLOCK_ROWS, F.col("guest"), among_hosts=False)
         return tasks.groupBy("cell", "_task").applyInArrow(compare, "query_id long, id long, score double")
 
-    asking = index.where("asks").select("id", "vector")
+    asking = index.where("asks").select("id", "vector", first_cells("vector").alias("cells")).checkpoint()
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    near = search(asking.withColumn("cells", first_cells("vector"))).withColumn("rank", order).where(F.col("rank") <= k).checkpoint()
+    near = search(asking).withColumn("rank", order).where(F.col("rank") <= k).checkpoint()
     limits = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("limit"))
-    rest = asking.join(limits, "id", "left").withColumn("cells", other_cells("vector", F.coalesce("limit", F.lit(math.inf))))
+    rest = asking.join(limits, "id", "left").withColumn("cells", other_cells("vector", F.coalesce("limit", F.lit(math.inf)), "cells"))
     found = near.drop("rank").unionByName(search(rest.select("id", "vector", "cells"))).withColumn("rank", order).where(F.col("rank") <= k)
-    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return found.select("query_id", "rank", "id", "score")

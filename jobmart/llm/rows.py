@@ -22,3 +22,19 @@ def number_rows(df: DataFrame, groups: list[str], key: str, total: int, first: C
     starts = rows.groupBy(*place).count().withColumn("_start", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
     inside = F.row_number().over(Window.partitionBy(*place).orderBy("_hash", key))
     return rows.join(starts, place).withColumn(name, F.col("_start") + inside - 1).drop("_first", "_hash", "_bucket", "_start")
+
+
+def order_rows(df: DataFrame, groups: list[str], order: list[str], name: str = "position") -> DataFrame:
+    """Number the rows of each group from 0 by `order`, null first; no two rows may be equal in both.
+
+    Rows are dealt out in ranges of the whole order, which cut a large group into
+    many.  Rows are ranked inside a range, and only counts meet across a group.
+    """
+    ranged = df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*groups, "_range").count().withColumn("_start", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    keys = [F.col(c).alias(f"_{c}") for c in groups]
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in groups]
+    ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order)) - 1)
+    joined = ranked.join(starts.select(*keys, F.col("_range").alias("__range"), "_start"), [*same, F.col("_range") == F.col("__range")])
+    return joined.select(*df.columns, (F.col("_start") + F.col("_rank")).alias(name))

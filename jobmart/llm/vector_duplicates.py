@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.texts import ready_workers
-from jobmart.llm.vectors import common_width, learn_centres, matrix, sample_matrix
+from jobmart.llm.vectors import learn_centres, matrix, sample_matrix, vector_widths
 from jobmart.operators.components import connected_components
 from jobmart.operators.pairs import pair_blocks
 from jobmart.session import checkpoint_dir
@@ -37,8 +37,9 @@ def vector_near_duplicates(vectors: DataFrame, similarity: float = 0.93, id_col:
 
     Returns one row per row: the id, `n_links` (other vectors linked directly),
     `component_id` (smallest id reachable, itself included) and `kept`.  Vectors that
-    are null, zero, of an unusual width, or hold null or non-finite components, and
-    those without a label, link with nothing.
+    are null, zero or hold null or non-finite components, and those without a label,
+    link with nothing; others link with vectors of their own width only.  Rows that
+    repeat an id are vectors of their own.
 
     Equal vectors of a label form a class that is compared once.  Each class lies in
     the cell of its nearest centre, and is a guest in every cell of a higher number
@@ -50,7 +51,14 @@ def vector_near_duplicates(vectors: DataFrame, similarity: float = 0.93, id_col:
     ready_workers(spark)
     checkpoint_dir(spark)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
-    width = common_width(rows, "vector")
+    found = rows.where(F.coalesce(F.size("vector"), F.lit(0)) <= 0).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for width in vector_widths(rows, "vector"):
+        found = found.unionByName(_groups_of_width(rows.where(F.size("vector") == width), width, similarity))
+    return found.select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def _groups_of_width(rows: DataFrame, width: int, similarity: float) -> DataFrame:
+    """id, n_links and component_id of vectors with `width` components."""
     centres = learn_centres(sample_matrix(rows, "id", "vector", width), min(MAX_CELLS, math.ceil(max(1, rows.count()) / CELL_ROWS)), spherical=True)
     gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
     reach = math.sqrt(max(0.0, 1 - similarity**2))
@@ -69,8 +77,9 @@ def vector_near_duplicates(vectors: DataFrame, similarity: float = 0.93, id_col:
 
     placed = rows.withColumn("p", place.asNondeterministic()("vector")).select("id", "label", "vector", "p.*").checkpoint()
     usable = placed.where("digest is not null and label is not null")
-    classes = usable.groupBy("label", "digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    firsts = usable.join(classes.select(F.col("first").alias("id"), "copies"), "id")
+    alike = [F.any_value(c).alias(c) for c in ("vector", "cell", "guest_in")]
+    firsts = usable.groupBy("label", "digest").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), *alike).checkpoint()
+    classes = firsts.select("label", "digest", F.col("id").alias("first"), "copies")
     cells = F.concat(F.array(F.struct("cell", F.lit(False).alias("guest"))), F.transform("guest_in", lambda c: F.struct(c.alias("cell"), F.lit(True).alias("guest"))))
     members = firsts.select("id", "label", "vector", "copies", F.inline(cells))
 
@@ -95,4 +104,4 @@ def vector_near_duplicates(vectors: DataFrame, similarity: float = 0.93, id_col:
     groups = groups.select("label", "digest", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component"))
     found = placed.select("id", "label", "digest").join(groups, ["label", "digest"], "left")
     component = F.coalesce("component", "id")
-    return found.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    return found.select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"))

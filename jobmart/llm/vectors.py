@@ -28,11 +28,9 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray,
     return rows, usable
 
 
-def common_width(vectors: DataFrame, column: str) -> int:
-    """The width that most vectors have; 0 if there are none."""
-    widths = vectors.where(F.col(column).isNotNull()).groupBy(F.size(column).alias("width")).count()
-    found = widths.orderBy(F.desc("count"), "width").first()
-    return found["width"] if found else 0
+def vector_widths(vectors: DataFrame, column: str) -> list[int]:
+    """The numbers of components that vectors have."""
+    return sorted(row[0] for row in vectors.where(F.size(column) > 0).select(F.size(column)).distinct().collect())
 
 
 def sample_matrix(vectors: DataFrame, id_col: str, column: str, width: int) -> np.ndarray:

@@ -26,3 +26,11 @@ def test_rows_without_a_key_stay(spark):
     assert {r["doc_id"] for r in sharding.shard_documents(docs, 2).collect()} == {1, None}
     turns = spark.createDataFrame([(None, 0, "ann", "Hi"), (1, 0, "bob", "Yo")], "conv_id long, turn int, role string, text string")
     assert {(r["conv_id"], r["speaker"]) for r in conversations.rotate_perspectives(turns).collect()} == {(None, "ann"), (1, "bob")}
+
+
+def test_mixing_repeats_whole_documents(spark):
+    docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), None if i % 5 else "en", "ab"[i % 2], "x") for i in range(200)], DOCS + ", copies string")
+    found = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert found.columns == docs.columns
+    rows, taken = {tuple(r) for r in docs.collect()}, [tuple(r) for r in found.collect()]
+    assert set(taken) <= rows and max(map(taken.count, taken)) == 2

@@ -51,6 +51,15 @@ def test_neighbours_equal_a_full_comparison(spark, monkeypatch):
     assert got == want
 
 
+def test_repeated_rows_and_other_widths(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [1.0, 0.0, 0.0], 0), (4, [2.0, 0.1, 0.0], 0), (5, [0.0, 1.0, 0.0], 0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted((r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in vector_duplicates.vector_near_duplicates(df).collect())
+    assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True)]
+    near = multi_index.nearest_neighbours(df, df.vec_id.isin(2, 5), 2).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in near] == [(2, 1), (2, 1), (5, 3), (5, 4)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vector_duplicates.vector_near_duplicates(empty).count() == 0
