@@ -41,13 +41,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that sources come in the wanted shares."""
-    copies = mix_sources(docs).select("doc_id", "copies").where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Leave out or repeat documents so that sources come in the wanted shares.
+
+    A null source is a source; documents without words stay or go like others of
+    their source.  The stage before left one row per doc_id and none without.
+    """
+    copies = mix_sources(docs).select("doc_id", F.col("copies").alias("_copies")).where("_copies > 0")
+    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).select(docs.columns)
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Byte-level token ids of each document: doc_id, source, lang, n_tokens and ids (little-endian, 32 bits)."""
+    """Byte-level token ids of each document: doc_id, source, lang, n_tokens and ids (little-endian, 32 bits); a null text has none."""
     ids = queries.encode_texts(docs.select("doc_id", "source", "lang", "text"), queries.vocabulary("byte_bpe_50k.tiktoken"))
     return ids.select("doc_id", "source", "lang", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
