@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside `path`; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself made in this run, and nothing else."""
     fs, p = _fs_path(spark, path)

@@ -5,11 +5,13 @@ checkpointed and restartable:
 
 * listing ingestion is stateless per page and appends to a Parquet sink,
   whose commit log makes the output exactly-once;
-* cleaning, skill demand and upserts append each micro-batch's prepared rows,
-  with their `_seq`, to a table of committed batches (`BatchLog`).  Which row
-  of a key holds is settled by `_seq` when the table is read, so a micro-batch
-  costs the same however long the stream has run, and results don't depend on
-  the order or grouping in which files were picked up;
+* cleaning, skill demand and upserts commit each micro-batch's prepared rows,
+  with their `_seq`, to a table of batches (`BatchLog`).  Older batches are merged
+  down to the rows that can still hold, so the table stays about as large as its
+  result.  `_seq` settles which row of a key holds, so results don't depend on the
+  order or grouping in which files were picked up;
+* the count of postings per skill is a small table of its own that every
+  micro-batch changes by what its postings bring and replace;
 * hourly posting counts use Spark's own windowed aggregation with a
   watermark, so window state older than the lateness bound is released.
 
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmart.functions import cleaning as C
 from jobmart.operators import listings, warehouse
 from jobmart.operators.clean import clean_rows, finish_cleaned, with_duplicate_key
-from jobmart.operators.dedupe import dedupe_keyed, surviving_seqs
+from jobmart.operators.dedupe import dedupe_keyed, first_per_key, surviving_seqs
 from jobmart.operators.skills import with_skill_tags
 from jobmart.streaming.batchlog import BATCH_COL, BatchLog
 
@@ -74,17 +76,23 @@ def start_clean_stream(
 ) -> StreamingQuery:
     """Clean arriving raw postings and append them, with their duplicate keys, under `root`.
 
-    With `count_skills`, each posting is also tagged with its skills, for
-    `skill_counts_table`.
+    With `count_skills`, each posting is also tagged with its skills, and the counts
+    of `skill_counts_table` are brought up to date.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(raw.sparkSession, root)
-        rows = log.save("cleaned", batch_id, with_duplicate_key(clean_rows(batch, as_of)))
+        rows = with_duplicate_key(clean_rows(batch, as_of))
         if count_skills:
-            # Tagged from the stored rows: in one plan, each skill's tests would clean the text again.
-            texts = rows.select("_seq", "job_title", "job_category", "job_description", "skills")
-            log.save("skill_tags", batch_id, with_skill_tags(texts, include_given_skills=True).select("_seq", "_skills"))
+            # Tagged from stored rows: in one plan, each skill's tests would clean the text again.
+            rows = with_skill_tags(log.save("untagged", batch_id, rows), include_given_skills=True)
+        rows = log.save("cleaned", batch_id, rows)
+        if count_skills:
+            before = log.read("cleaned", last=batch_id - 1) if log.parts(last=batch_id - 1) else rows.limit(0)
+            changes = skill_count_changes(before, rows)
+            counts = log.newest("skill_counts", before=batch_id)
+            log.save("skill_counts", batch_id, changes if counts is None else _summed(counts.unionByName(changes)))
         log.commit(batch_id)
+        log.merge(batch_id, {"cleaned": first_per_job})
 
     return _start(raw.writeStream.foreachBatch(process), checkpoint, available_now)
 
@@ -94,11 +102,46 @@ def cleaned_table(spark: SparkSession, root: str) -> DataFrame:
     return finish_cleaned(dedupe_keyed(BatchLog(spark, root).read("cleaned")))
 
 
+def first_per_job(rows: DataFrame) -> DataFrame:
+    """Only the first row of each job id: the others can't be kept, whatever arrives later."""
+    kept = rows.join(first_per_key(rows.select("job_id", "_seq"), ["job_id"]).select("_seq"), "_seq", "left_semi")
+    return kept.select(rows.columns)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("skill").agg(F.sum("job_count").alias("job_count")).where("job_count <> 0")
+
+
+def _among(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Rows whose `column` is one of `values`, NULL included."""
+    known = values.select(F.col(column).alias("_known")).distinct()
+    return rows.join(known, F.col(column).eqNullSafe(F.col("_known")), "left_semi")
+
+
+def skill_count_changes(before: DataFrame, new: DataFrame) -> DataFrame:
+    """What `new` rows change in the count of kept postings per skill, earlier rows being `before`.
+
+    A new row can only change who is kept among the duplicate keys of its own job id.
+    Deduplication runs again for these keys alone, without and with the new rows.
+    """
+    columns = ["job_id", "_seq", "_duplicate_key", "_skills"]
+    rows = before.select(*columns, F.lit(False).alias("new")).unionByName(new.select(*columns, F.lit(True).alias("new")))
+    keys = _among(rows, new, "job_id").select("_duplicate_key").distinct()
+    touched = _among(rows, _among(rows, keys, "_duplicate_key"), "job_id")
+
+    def counted(part: DataFrame, sign: int) -> DataFrame:
+        kept = _among(part.join(surviving_seqs(part), "_seq", "left_semi"), keys, "_duplicate_key")
+        return kept.select(F.explode("_skills").alias("skill"), F.lit(sign).cast("long").alias("job_count"))
+
+    return _summed(counted(touched, 1).unionByName(counted(touched.where("not new"), -1)))
+
+
 def skill_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    """Running count of kept postings per skill, over all committed batches."""
-    log = BatchLog(spark, root)
-    kept = log.read("skill_tags").join(surviving_seqs(log.read("cleaned")), "_seq", "left_semi")
-    return kept.select(F.explode("_skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
+    """Running count of kept postings per skill, as the latest committed batch left it."""
+    counts = BatchLog(spark, root).newest("skill_counts")
+    if counts is None:
+        raise FileNotFoundError(f"no committed batch under {root}")
+    return counts
 
 
 # --- hourly posting counts -------------------------------------------------
@@ -128,33 +171,37 @@ def start_posting_counts(
     """Write each batch's updated window counts under `root` (update mode)."""
     def process(batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(raw.sparkSession, root)
-        log.save("window_counts", batch_id, batch)
+        log.save("window_counts", batch_id, batch.withColumn(BATCH_COL, F.lit(batch_id)))
         log.commit(batch_id)
+        log.merge(batch_id, {"window_counts": latest_counts})
 
     counts = posting_counts(raw, lateness)
     return _start(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
 
 
+def latest_counts(updates: DataFrame) -> DataFrame:
+    """The newest count of every (board, window)."""
+    latest = updates.groupBy("source_name", "window_start").agg(F.max(F.struct(BATCH_COL, "window_end", "posting_count")).alias("v"))
+    return latest.select("source_name", "window_start", "v.window_end", "v.posting_count", f"v.{BATCH_COL}")
+
+
 def posting_counts_table(spark: SparkSession, root: str) -> DataFrame:
     """The newest count of every (board, window) written so far."""
-    updates = BatchLog(spark, root).read("window_counts")
-    latest = updates.groupBy("source_name", "window_start").agg(
-        F.max_by(F.struct("window_end", "posting_count"), F.col(BATCH_COL)).alias("v")
-    )
-    return latest.select("source_name", "window_start", "v.window_end", "v.posting_count")
+    return latest_counts(BatchLog(spark, root).read("window_counts")).drop(BATCH_COL)
 
 
 # --- job upserts -------------------------------------------------------------
 
 
 def start_upsert_stream(updates: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each arriving batch's newest row per job, and its quarantined rows, under `root` in one commit."""
+    """Commit each arriving batch's newest row per job, and its quarantined rows, under `root` as one."""
     def process(batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(updates.sparkSession, root)
         accepted, rejected = warehouse.split_batch(batch)
         log.save("updates", batch_id, warehouse.latest_per_job(accepted))
         log.save("quarantine", batch_id, rejected)
         log.commit(batch_id)
+        log.merge(batch_id, {"updates": warehouse.latest_per_job, "quarantine": lambda rows: rows})
 
     return _start(updates.writeStream.foreachBatch(process), checkpoint, available_now)
 

@@ -10,6 +10,7 @@ from jobmart.operators import dedupe, listings, warehouse
 from jobmart.operators.skills import with_skill_tags
 from jobmart.schemas import JOB_UPDATES, LISTING_PAGES, RAW_JOBS
 from jobmart.sources.tables import Tables
+from jobmart.streaming import batchlog
 from jobmart.streaming import jobs as S
 
 
@@ -31,7 +32,13 @@ def run_twice(df, landing, start):
         start().awaitTermination()
 
 
-def test_cleaned_postings_and_skill_counts(spark, small, folders):
+@pytest.fixture
+def frequent_merges(monkeypatch):
+    """Batches are merged by twos, so that a few files go through several merges."""
+    monkeypatch.setattr(batchlog, "MERGED_AT_ONCE", 2)
+
+
+def test_cleaned_postings_and_skill_counts(spark, small, folders, frequent_merges):
     raw = Tables(spark, small).raw_jobs
     landing, out, checkpoint = folders
     run_twice(raw, landing, lambda: S.start_clean_stream(S.table_stream(spark, landing, RAW_JOBS, 1), out, checkpoint, count_skills=True))
@@ -46,7 +53,7 @@ def test_cleaned_postings_and_skill_counts(spark, small, folders):
     assert {r["skill"]: r["job_count"] for r in S.skill_counts_table(spark, out).collect()} == counts
 
 
-def test_older_update_never_replaces_a_newer_one(spark, small, folders):
+def test_older_update_never_replaces_a_newer_one(spark, small, folders, frequent_merges):
     t = Tables(spark, small)
     landing, out, checkpoint = folders
     run_twice(t.job_updates, landing, lambda: S.start_upsert_stream(S.table_stream(spark, landing, JOB_UPDATES, 1), out, checkpoint))
@@ -65,3 +72,23 @@ def test_ingested_listings(spark, small, folders):
 def test_reading_before_the_first_batch_says_so(spark, folders):
     with pytest.raises(FileNotFoundError):
         S.cleaned_table(spark, folders[1])
+
+
+def test_readers_open_few_parts_after_many_batches(spark, folders):
+    log = S.BatchLog(spark, folders[1])
+    for name in [*(f"batch_id={n}" for n in range(1234)), "merged=0-9", "merged=0-999", "merged=1000-1099", "merged=1100-1199", "merged=1200-1209", "merged=1210-1219"]:
+        os.makedirs(f"{folders[1]}/_committed/{name}/attempt=a")
+    parts = log.parts()
+    assert parts == ["merged=0-999", "merged=1000-1099", "merged=1100-1199", "merged=1200-1209", "merged=1210-1219", *(f"batch_id={n}" for n in range(1220, 1234))]
+    assert log.parts(1200, 1211) == ["merged=1200-1209", "batch_id=1210", "batch_id=1211"]
+
+
+def test_merges_keep_one_row_per_job(spark, folders):
+    for batch in range(100):
+        log = S.BatchLog(spark, folders[1])
+        if batch in (0, 9, 99):
+            log.save("cleaned", batch, spark.createDataFrame([("a", batch), (None, 200 - batch)], "job_id string, _seq long"))
+            log.commit(batch)
+            log.merge(batch, {"cleaned": S.first_per_job})
+    assert log.parts() == ["merged=0-99"]
+    assert rows(log.read("cleaned")) == [("a", 0), (None, 101)]
