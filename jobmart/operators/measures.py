@@ -6,13 +6,14 @@ skill filter changes the two bridge measures and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.aggregates import distinct_with_null, exact_mean, ratio
+from jobmart.functions.aggregates import distinct_with_null, ratio
 
 ENTRY_LEVEL = "Entry level"
 SENIOR_LEVEL = "Senior level"
+DISTINCT = ["company_name", "location", "source_name"]
 
 JOB_MEASURES = [
     "total_jobs",
@@ -30,21 +31,30 @@ JOB_MEASURES = [
 ]
 
 
-def _job_measure_columns(level_filtered: bool = True) -> list[Column]:
-    cols = [
-        F.count_distinct("job_id").alias("total_jobs"),
+def _job_measures(jobs: DataFrame, keys: list[str], level_filtered: bool = True) -> DataFrame:
+    """The measures that read jobs alone, per value of `keys`; a job_id has one row in `jobs`.
+
+    Jobs are first counted per company, location and board.  Distinct values are then
+    counted over those few groups, as Spark copies each row once per distinct count.
+    """
+    salaried = F.col("salary_avg").isNotNull()
+    groups = jobs.groupBy(*dict.fromkeys([*keys, *DISTINCT])).agg(
+        F.count("job_id").alias("jobs"),
+        F.count_if(salaried).alias("salaries"),
+        F.sum(F.col("salary_avg").cast("decimal(38,3)")).alias("salary_sum"),
+        F.count_if(F.col("experience_level") == ENTRY_LEVEL).alias("entry"),
+        F.count_if(F.col("experience_level") == SENIOR_LEVEL).alias("senior"),
+    )
+    levels = [F.sum("entry").alias("entry_level_jobs"), F.sum("senior").alias("senior_level_jobs")] if level_filtered else []
+    return groups.groupBy(*keys).agg(
+        F.coalesce(F.sum("jobs"), F.lit(0)).alias("total_jobs"),
         distinct_with_null("company_name").alias("total_companies"),
         distinct_with_null("location").alias("total_locations"),
         distinct_with_null("source_name").alias("total_sources"),
-        exact_mean("salary_avg").alias("average_salary_usd"),
-        F.count_distinct(F.when(F.col("salary_avg").isNotNull(), F.col("job_id"))).alias("jobs_with_salary"),
-    ]
-    if level_filtered:
-        cols += [
-            F.count_distinct(F.when(F.col("experience_level") == ENTRY_LEVEL, F.col("job_id"))).alias("entry_level_jobs"),
-            F.count_distinct(F.when(F.col("experience_level") == SENIOR_LEVEL, F.col("job_id"))).alias("senior_level_jobs"),
-        ]
-    return cols
+        F.try_divide(F.sum("salary_sum").cast("double"), F.sum("salaries").cast("double")).alias("average_salary_usd"),
+        F.coalesce(F.sum("salaries"), F.lit(0)).alias("jobs_with_salary"),
+        *levels,
+    )
 
 
 def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -68,7 +78,7 @@ def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def market_measures(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     """The twelve measures over the whole star, in one row."""
-    job_part = jobs.agg(*_job_measure_columns())
+    job_part = _job_measures(jobs, [])
     bridge_part = job_skills.agg(
         F.count(F.lit(1)).alias("total_job_skill_links"),
         F.count_distinct("job_id").alias("top_skill_job_count"),
@@ -116,12 +126,12 @@ def sliced_measures(
     conditions = dict(job_filter or {})
     g = group_col
     scoped = _apply_filter(jobs, conditions)
-    base = scoped.groupBy(g).agg(*_job_measure_columns(level_filtered=False))
+    base = _job_measures(scoped, [g], level_filtered=False)
 
     level_scope = _apply_filter(jobs, conditions, skip="experience_level")
     levels = level_scope.groupBy(g).agg(
-        F.count_distinct(F.when(F.col("experience_level") == ENTRY_LEVEL, F.col("job_id"))).alias("entry_level_jobs"),
-        F.count_distinct(F.when(F.col("experience_level") == SENIOR_LEVEL, F.col("job_id"))).alias("senior_level_jobs"),
+        F.count_if(F.col("experience_level") == ENTRY_LEVEL).alias("entry_level_jobs"),
+        F.count_if(F.col("experience_level") == SENIOR_LEVEL).alias("senior_level_jobs"),
     )
 
     bridge = job_skills.select("job_id", "skill_id")

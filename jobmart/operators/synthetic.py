@@ -39,6 +39,9 @@ EMPLOYERS = ["Blue Heron Foods", "Palm Gate Clinic", "Red Kite Couriers", "Stone
 PLACES = ["Phnom Penh", "Phnom Penh", "Siem Reap", "Battambang", "Kampot", "Kratie", "Pursat", "Remote"]
 OFFERS = ["Lunch is free.", "We repay bus fares.", "You get your own laptop.", "Every second Saturday is off.", "Training takes two weeks."]
 
+# Generated rows that one step makes from one row of a plan.
+BLOCK_ROWS = 10_000
+
 
 def _choice(values: list, field: str) -> Column:
     """One of `values`, by a hash of the row and the field's name."""
@@ -122,22 +125,16 @@ def quota_plan(raw: DataFrame, boards: DataFrame, target_total: int = 12000) ->
     return plan.select("source_name", "source_pos", "real_rows", "generated_rows", "first_index")
 
 
-def top_up_rows(plan_rows: list, spark: SparkSession, as_of: dt.date = dt.date(2026, 1, 15)) -> DataFrame | None:
-    """Generated rows for every board of a collected quota plan (board position 0 each)."""
-    parts = []
-    for p in plan_rows:
-        if p["generated_rows"] > 0:
-            start = p["first_index"]
-            ids = spark.range(start, start + p["generated_rows"]).select(
-                F.col("id").alias("i"), F.lit(0).cast("long").alias("s"), F.lit(p["source_name"]).alias("source_name")
-            )
-            parts.append(_rows(ids, as_of))
-    if not parts:
-        return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def top_up_rows(plan: DataFrame, as_of: dt.date = dt.date(2026, 1, 15)) -> DataFrame:
+    """Generated rows for every board of a quota plan (board position 0 each).
+
+    Each board's range of numbers is cut into blocks that are dealt out before they
+    are filled, so one plan serves any number of boards and rows.
+    """
+    last = F.col("first_index") + F.col("generated_rows") - 1
+    blocks = plan.where("generated_rows > 0").select("source_name", last.alias("last"), F.explode(F.sequence("first_index", last, F.lit(BLOCK_ROWS))).alias("from"))
+    numbers = F.sequence("from", F.least(F.col("from") + BLOCK_ROWS - 1, "last"))
+    return _rows(blocks.repartition("source_name", "from").select(F.explode(numbers).alias("i"), F.lit(0).cast("long").alias("s"), "source_name"), as_of)
 
 
 def as_raw_rows(generated: DataFrame, first_seq: Column, ingested_at: dt.datetime) -> DataFrame:

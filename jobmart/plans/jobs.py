@@ -301,10 +301,7 @@ def quota_top_up(
     raw = t.raw_jobs
     plan = synthetic.quota_plan(raw, t.boards, target_total)
     plan = write_parquet(plan, os.path.join(out, "plan"))
-    # One small row per board profile drives the generation ranges.
-    generated = synthetic.top_up_rows(plan.orderBy("source_pos").collect(), spark)
-    if generated is not None:
-        last_seq = raw.agg(F.coalesce(F.max("_seq"), F.lit(0)).alias("m")).first()["m"]
-        as_raw = synthetic.as_raw_rows(generated, F.lit(last_seq), dt.datetime(2026, 1, 15))
-        write_parquet(as_raw, os.path.join(out, "raw_jobs"))
+    last_seq = raw.agg(F.coalesce(F.max("_seq"), F.lit(0)).alias("m")).first()["m"]
+    as_raw = synthetic.as_raw_rows(synthetic.top_up_rows(plan), F.lit(last_seq), dt.datetime(2026, 1, 15))
+    write_parquet(as_raw, os.path.join(out, "raw_jobs"))
     return plan.select("source_name", "real_rows", "generated_rows", "first_index")

@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobmart.functions.html import compile_selectors, extract_cards
-from jobmart.operators import measures, warehouse
+from jobmart.operators import clean, measures, warehouse
 from jobmart.plans import jobs
 from jobmart.schemas import JOB_SKILLS, JOB_UPDATES, JOBS
 
@@ -49,3 +50,8 @@ def test_quarantined_rows_carry_their_rules(spark, small, tmp_path):
     quarantine = spark.read.parquet(os.path.join(str(tmp_path), "quarantine"))
     listed = {(r["_seq"], r["rule"]) for r in quarantine.select("_seq", F.explode("rules").alias("rule")).collect()}
     assert listed == {tuple(r) for r in failures.collect()} and listed
+
+
+def test_raw_postings_without_an_id_column_are_rejected(spark):
+    with pytest.raises(ValueError, match="job_id"):
+        clean.conform_raw(spark.range(1).withColumn("_seq", F.col("id")))

@@ -24,7 +24,8 @@ def test_synthetic_rows_are_deterministic_and_unique(spark, small):
 
 def test_quota_plan_law(spark, small):
     t = Tables(spark, small)
-    plan = synthetic.quota_plan(t.raw_jobs, t.boards, 500).orderBy("source_pos").collect()
+    planned = synthetic.quota_plan(t.raw_jobs, t.boards, 500)
+    plan = planned.orderBy("source_pos").collect()
     quota = math.ceil(500 / len(plan))
     before = 0
     for p in plan:
@@ -34,8 +35,8 @@ def test_quota_plan_law(spark, small):
         else:
             assert p["first_index"] is None
         before += p["real_rows"] + p["generated_rows"]
-    rows = synthetic.top_up_rows(plan, spark)
-    assert rows.count() == sum(p["generated_rows"] for p in plan)
+    numbers = {(r["source_name"], r["i"]) for r in synthetic.top_up_rows(planned).collect()}
+    assert numbers == {(p["source_name"], p["first_index"] + k) for p in plan for k in range(p["generated_rows"])}
 
 
 def test_top_up_adds_rows_beside_the_raw_postings(spark, small, tmp_path):
