@@ -56,6 +56,15 @@ def tag_skills(
     return F.filter(F.array(*found), lambda s: s.isNotNull())
 
 
+def without_skill_terms(lowered: Column, skill_patterns: list[tuple[str, list[str]]] = rules.SKILL_PATTERNS) -> Column:
+    """Lowercased text with a bar in place of every match of a skill pattern, so that `tag_skills` finds nothing.
+
+    Longer patterns go first; the bar keeps words apart that would make up a new match.
+    """
+    longest_first = sorted((p for _, patterns in skill_patterns for p in patterns), key=len, reverse=True)
+    return F.regexp_replace(lowered, skill_regex(longest_first), " | ")
+
+
 def searched_text(*cols: Column) -> Column:
     """Columns joined by single spaces, NULL read as empty."""
     return F.concat_ws(" ", *[F.coalesce(c, F.lit("")) for c in cols])

@@ -12,7 +12,7 @@ to cap or gate pages, however many pages there are.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -260,3 +260,43 @@ def ingest(pages: DataFrame, boards: DataFrame, max_cards: int = MAX_CARDS_PER_P
             F.collect_set(F.when(failed, F.col("source_name"))).alias("failed_boards"),
         )
     return postings_from_pages(with_quality(accepted_cards(parsed, max_cards)))
+
+
+def complete_pages(pages: DataFrame) -> DataFrame:
+    """The pages that were fetched to their end, so that a posting missing from them is really gone."""
+    return pages.where(F.col("html").rlike(r"(?U)</html>\s*\z"))
+
+
+def fetch_pairs(fetches: DataFrame) -> DataFrame:
+    """Every fetch of a listing (same board and address) with the fetch just before it, `previous_page_id`.
+
+    Fetches are ordered within days; only each day's last one meets the other days of its
+    listing, so a listing that is fetched all the time is spread over many tasks.
+    """
+    moment, listing = F.struct("fetched_at", "page_id"), ["source_name", "url"]
+    dated = fetches.select("page_id", *listing, "fetched_at", F.to_date("fetched_at").alias("day"))
+    days = dated.groupBy(*listing, "day").agg(F.max(moment)["page_id"].alias("last"))
+    earlier = days.select(*listing, "day", F.lag("last").over(Window.partitionBy(*listing).orderBy("day")).alias("before"))
+    inside = F.lag("page_id").over(Window.partitionBy(*listing, "day").orderBy("fetched_at", "page_id"))
+    paired = dated.withColumn("inside", inside).join(earlier, [*listing, "day"])
+    return paired.select("page_id", F.coalesce("inside", "before").alias("previous_page_id"), "fetched_at", *listing).where(F.col("previous_page_id").isNotNull())
+
+
+def listing_changes(pages: DataFrame, postings: DataFrame) -> DataFrame:
+    """Postings that appeared on or vanished from each listing since the fetch before.
+
+    `postings` are those that `ingest` finds on `complete_pages`, best stored first; pages
+    without any are passed over.  Both fetches' postings meet by newer fetch and job id,
+    and an id found on one side only is a change, told by its first card there.
+    """
+    pairs = fetch_pairs(pages.join(postings.select("page_id"), "page_id", "left_semi"))
+    newer, older = (F.struct(F.col(page).alias("page"), F.lit(change).alias("change")) for page, change in (("page_id", "appeared"), ("previous_page_id", "vanished")))
+    sides = pairs.select(F.struct("previous_page_id", "fetched_at", "source_name", "url").alias("fetch"), F.col("page_id").alias("newer"), F.inline(F.array(newer, older)))
+    card = F.struct("card_pos", "job_title", "company_name", "source_url").alias("card")
+    found = sides.join(postings.select(F.col("page_id").alias("page"), "job_id", card), "page")
+    compared = found.groupBy(F.col("newer").alias("page_id"), "job_id").agg(
+        F.min("change").alias("change"), F.max("change").alias("_other"), F.min("card").alias("card"), F.min("fetch").alias("fetch")
+    )
+    return compared.where(F.col("change") == F.col("_other")).select(
+        "page_id", "fetch.previous_page_id", "fetch.fetched_at", "fetch.source_name", "fetch.url", "job_id", "change", "card.job_title", "card.company_name", "card.source_url"
+    )

@@ -1,6 +1,6 @@
-"""Learned labels: job categories from text, salary midpoints from job attributes.
+"""Learned labels: job categories and unstated skills from text, salary midpoints from job attributes.
 
-Both are Spark ML pipelines, so featurization, training and scoring are
+All are Spark ML pipelines, so featurization, training and scoring are
 distributed: text is tokenized and hashed into fixed-width vectors (no
 vocabulary to collect on the driver), and the models are fitted with
 Spark's multinomial logistic regression and linear regression.  Training
@@ -27,14 +27,17 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart import rules
+from jobmart.functions.skills import searched_text, without_skill_terms
 from jobmart.functions.text import collapse_ws
 from jobmart.operators.clean import clean_rows, with_duplicate_key
 from jobmart.operators.dedupe import dedupe_keyed
+from jobmart.operators.skills import with_skill_tags
 from jobmart.session import new_run_dir
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -142,3 +145,50 @@ def estimate_salaries(jobs: DataFrame) -> DataFrame:
     model = salary_pipeline().fit(train.withColumn("log_salary", F.log("salary_avg")))
     scored = model.transform(rows.where(F.col("is_holdout") | F.col("salary_avg").isNull()))
     return scored.select("job_id", F.exp("prediction").alias("predicted_salary"), "is_holdout")
+
+
+# --- unstated skills ---------------------------------------------------------------
+
+
+def skill_wording(jobs: DataFrame) -> DataFrame:
+    """Each job's `stated` dictionary skills, its `wording` with their terms taken out, and `is_holdout`."""
+    texts = jobs.select("job_id", "job_title", "job_category", "job_description")
+    lowered = F.lower(searched_text(F.col("job_title"), F.col("job_category"), F.col("job_description")))
+    return with_skill_tags(texts).select(
+        "job_id", without_skill_terms(lowered).alias("wording"), F.col("_skills").alias("stated"), F.coalesce(F.col("job_id").rlike("[08]$"), F.lit(False)).alias("is_holdout")
+    )
+
+
+def likely_skills(rows: DataFrame, k: int = 5) -> DataFrame:
+    """Each job's `k` likeliest skills by `rank`, judged from `skill_wording` rows, which are best stored first.
+
+    One multinomial model learns from a row per job and stated skill outside the hold-out,
+    so its probabilities rank all skills of a job at once.  Skills that no such job states
+    come last, in dictionary order; so do all of them when there is nothing to learn from.
+    """
+    learning = rows.where(~F.col("is_holdout") & (F.size("stated") > 0))
+    learned, scored = [], rows
+    if not learning.isEmpty():
+        texts = Pipeline(stages=_text_features("wording", 12, "features")).fit(learning)
+        labelled = texts.transform(learning).select("features", F.explode("stated").alias("skill"))
+        skills = StringIndexer(inputCol="skill", outputCol="label").fit(labelled)
+        learned = skills.labels
+        # A single skill needs no model: it is the likeliest everywhere.
+        if len(learned) > 1:
+            model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50).fit(skills.transform(labelled))
+            scored = model.transform(texts.transform(rows)).withColumn("_odds", vector_to_array("probability"))
+    odds = {name: F.col("_odds")[i] if len(learned) > 1 else F.lit(1.0) for i, name in enumerate(learned)}
+    ranked = [F.struct((-odds.get(name, F.lit(-1.0))).alias("order"), F.lit(i).alias("place"), F.lit(name).alias("skill")) for i, name in enumerate(rules.SKILL_NAMES)]
+    best = F.slice(F.array_sort(F.array(*ranked)), 1, k)["skill"]
+    chosen = scored.select("job_id", "stated", "is_holdout", F.posexplode(best).alias("place", "skill"))
+    return chosen.select("job_id", (F.col("place") + 1).alias("rank"), "skill", F.array_contains("stated", F.col("skill")).alias("stated"), "is_holdout")
+
+
+def stated_shares(rows: DataFrame, likely: DataFrame, k: int = 5) -> tuple[float | None, float | None]:
+    """Share of suggested skills that hold-out jobs with skills do state: the model's, and that of the `k` commonest skills."""
+    counts = rows.where(~F.col("is_holdout")).select(F.explode("stated").alias("skill")).groupBy("skill").count()
+    common = [r["skill"] for r in counts.orderBy(F.desc("count"), "skill").limit(k).collect()]
+    judged = rows.where(F.col("is_holdout") & (F.size("stated") > 0))
+    hits = F.size(F.array_intersect("stated", F.array(*map(F.lit, common)).cast("array<string>")))
+    model = likely.where("is_holdout").join(judged.select("job_id"), "job_id", "left_semi").agg(F.avg(F.col("stated").cast("int"))).first()[0]
+    return model, judged.agg(F.avg(hits / k)).first()[0]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.operators import changes, clean, consolidate, dedupe, history, listings, market, skills as skill_ops, synthetic, validation, warehouse
+from jobmart.operators import changes, clean, consolidate, dedupe, history, listings, market, models, skills as skill_ops, synthetic, validation, warehouse
 from jobmart.plans.reports import _open
 from jobmart.session import new_run_dir
 from jobmart.sources import bi
@@ -68,6 +68,15 @@ def failed_pages(spark: SparkSession, tables_dir: str, max_cards: int = listings
     return failed.drop("error")
 
 
+def listing_changes(spark: SparkSession, tables_dir: str, max_cards: int = listings.MAX_CARDS_PER_PAGE, output_dir: str | None = None) -> DataFrame:
+    """Write which postings appeared on or vanished from each listing page since its fetch before."""
+    out = _out(spark, "listing_changes", output_dir)
+    t = _open(spark, tables_dir)
+    # Pages are parsed once: their postings are read for the fetches first, then for the comparison.
+    postings = write_parquet(listings.ingest(listings.complete_pages(t.listing_pages), t.boards, max_cards), os.path.join(out, "postings"))
+    return write_parquet(listings.listing_changes(t.listing_pages, postings), os.path.join(out, "changes"))
+
+
 def clean_postings_table(spark: SparkSession, raw: DataFrame, output_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Clean and deduplicate `raw`, write it to `output_dir`, report rows removed."""
     rows_in = Observation("raw_rows")
@@ -88,6 +97,17 @@ def clean_postings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, ou
     return clean_postings_table(spark, raw, _out(spark, "clean_postings", output_dir), as_of)
 
 
+def trace_postings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Write for every raw posting whether cleaning keeps it, else which rule removed it and what stands for it."""
+    out = _out(spark, "trace_postings", output_dir)
+    cleaned = clean.with_duplicate_key(clean.clean_rows(_open(spark, tables_dir).raw_jobs, as_of))
+    keyed = write_parquet(cleaned.select("_seq", "job_id", "_duplicate_key"), os.path.join(out, "keys"))
+    traced = write_parquet(dedupe.trace_postings(keyed), os.path.join(out, "trace"))
+    for outcome, rows in traced.groupBy("outcome").count().orderBy("outcome").collect():
+        log.info("%d raw postings: %s", rows, outcome)
+    return traced
+
+
 def consolidate_postings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
     """Write one complete cleaned row per posting, merged from all its copies."""
     raw = _open(spark, tables_dir).raw_jobs
@@ -112,6 +132,20 @@ def extract_job_skills(spark: SparkSession, tables_dir: str, output_dir: str | N
     return write_parquet(skill_ops.pairs_from_tags(tagged), os.path.join(out, "job_skills"))
 
 
+def infer_unstated_skills(spark: SparkSession, tables_dir: str, k: int = 5, output_dir: str | None = None) -> DataFrame:
+    """Write each job's `k` likeliest skills, judged by its wording alone; those not stated are suggestions.
+
+    The log tells how many suggestions hold-out jobs state, beside the share that the commonest skills reach.
+    """
+    out = _out(spark, "infer_unstated_skills", output_dir)
+    rows = write_parquet(models.skill_wording(_open(spark, tables_dir).jobs), os.path.join(out, "wording"))
+    likely = write_parquet(models.likely_skills(rows, k), os.path.join(out, "likely_skills"))
+    model, common = models.stated_shares(rows, likely, k)
+    if model is not None:
+        log.info("hold-out jobs state %.3f of the likeliest skills, %.3f of the commonest", model, common)
+    return likely
+
+
 def skills_write_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs = _open(spark, tables_dir).jobs
     return skill_ops.skills_write_back(jobs.select("job_id", "job_title", "job_category", "job_description")).select(

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from jobmart.functions.skills import tag_skills
 from jobmart.operators import entities, models, similarity
 from jobmart.operators.clean import keyword_category
 from jobmart.sources.tables import Tables
@@ -144,6 +145,28 @@ def test_salary_estimator_handles_missing_attributes(spark, data_dir):
     assert est.count() > 0 and est.where(F.col("predicted_salary") <= 0).count() == 0
 
 
+def test_unstated_skills_beat_the_commonest(spark, medium):
+    jobs = Tables(spark, medium).jobs
+    rows = models.skill_wording(jobs).cache()
+    assert rows.where(F.size(tag_skills(F.col("wording"))) > 0).isEmpty()
+    likely = models.likely_skills(rows).cache()
+    per_job = likely.groupBy("job_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks"), F.count_distinct("skill").alias("skills"))
+    assert per_job.where((F.col("ranks") != F.array(*map(F.lit, range(1, 6)))) | (F.col("skills") != 5)).isEmpty()
+    assert per_job.count() == jobs.count()
+    model, common = models.stated_shares(rows, likely)
+    assert model >= 1.25 * common > 0
+
+
+@pytest.mark.parametrize("descriptions", [[], [None, "nothing known"], ["needs tableau", None]])
+def test_skills_are_ranked_when_little_can_be_learned(spark, descriptions):
+    jobs = spark.createDataFrame([(f"J{i}1", None, None, d) for i, d in enumerate(descriptions)], "job_id string, job_title string, job_category string, job_description string")
+    rows = models.skill_wording(jobs)
+    got = models.likely_skills(rows, 2).collect()
+    first = ["Tableau", "Communication"] if "needs tableau" in descriptions else ["Communication", "English"]
+    assert sorted((r["job_id"], r["rank"], r["skill"]) for r in got) == [(f"J{i}1", n, s) for i in range(len(descriptions)) for n, s in enumerate(first, 1)]
+    assert models.stated_shares(rows, models.likely_skills(rows, 2), 2) == (None, None)
+
+
 def test_skill_pairs_match_brute_force(tables):
     from itertools import combinations
 

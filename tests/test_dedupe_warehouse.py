@@ -35,6 +35,28 @@ def test_keep_first_by_job_id_then_duplicate_key(tables):
     assert cleaned.count() == len(kept)
 
 
+@pytest.mark.parametrize("span", [50, 100_000])
+def test_trace_leads_every_row_to_the_kept_one(tables, span):
+    keyed = with_duplicate_key(clean_rows(tables.raw_jobs)).select("_seq", "job_id", "_duplicate_key").cache()
+    by_id, by_key, want = {}, {}, {}
+    for r in sorted(keyed.collect(), key=lambda r: r["_seq"]):
+        first = by_id.setdefault(r["job_id"], r)
+        kept = by_key.setdefault(first["_duplicate_key"], first)
+        outcome, instead = ("same_id", first["_seq"]) if first is not r else ("same_posting", kept["_seq"]) if kept is not r else ("kept", None)
+        want[r["_seq"]] = (outcome, instead, kept["_seq"], kept["job_id"])
+    got = dedupe.trace_postings(keyed, span).collect()
+    assert len(got) == len(want) and {r[0]: tuple(r)[1:] for r in got} == want
+    assert {r["_seq"] for r in got if r["outcome"] == "kept"} == {r["_seq"] for r in dedupe.surviving_seqs(keyed).collect()}
+
+
+def test_trace_tells_missing_from_empty_ids(spark):
+    rows = [(1, None, "a"), (2, "", "b"), (3, None, "b"), (4, "", "c"), (5, "x", "a"), (6, "x", "d")]
+    got = dedupe.trace_postings(spark.createDataFrame(rows, "_seq long, job_id string, _duplicate_key string")).orderBy("_seq").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        ("kept", None, 1, None), ("kept", None, 2, ""), ("same_id", 1, 1, None), ("same_id", 2, 2, ""), ("same_posting", 1, 1, None), ("same_id", 5, 1, None)
+    ]
+
+
 def _reason(r):
     if r["job_id"] is None or r["job_title"] is None:
         return True

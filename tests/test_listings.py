@@ -137,3 +137,44 @@ def test_pages_that_cannot_be_parsed_are_counted(spark, monkeypatch):
     seen = Observation()
     assert listings.ingest(pages, boards, seen=seen).count() == 0
     assert seen.get == {"pages": 3, "failed": 1, "failed_boards": ["b1"]}
+
+
+def test_changes_between_fetches_of_a_listing(spark):
+    """Made-up fetches: two on one day, ties in time, a cut page, and one that fails the gate."""
+    def fetch(page_id, names, day, hour=8, source="b1", cut=False):
+        made = page(page_id, source, [card(n) for n in names])
+        return made | {"url": f"https://{source}.example/list", "fetched_at": dt.datetime(2026, 1, day, hour), "html": made["html"][:-7] if cut else made["html"] + " \n"}
+
+    staff = [f"Officer {c}" for c in "ABCDEF"]
+    pages = [
+        fetch(9, staff, 1),
+        fetch(3, [*staff[1:], "Cook", "Cook"], 1, 20),
+        fetch(4, staff[:5], 2, cut=True),
+        fetch(5, ["Cook"], 3),
+        fetch(7, ["Cook", *staff[1:], "Driver"], 5),
+        fetch(6, ["Cook", *staff[1:]], 5),
+        fetch(8, ["Cook", "Driver", *staff[1:]], 5, 9),
+        fetch(1, staff[:5], 2, source="b2"),
+    ]
+    pages_df, boards_df = frames(spark, pages, [board("b1"), board("b2")])
+    postings = listings.ingest(listings.complete_pages(pages_df), boards_df).cache()
+    got = listings.listing_changes(pages_df, postings).collect()
+    assert {(r["page_id"], r["previous_page_id"], r["change"], r["job_title"]) for r in got} == {
+        (3, 9, "vanished", "Officer A"), (3, 9, "appeared", "Cook"), (7, 6, "appeared", "Driver")
+    }
+    assert len(got) == 3 and {r["url"] for r in got} == {"https://b1.example/list"}
+    assert {r["page_id"]: r["fetched_at"] for r in got} == {3: dt.datetime(2026, 1, 1, 20), 7: dt.datetime(2026, 1, 5, 8)}
+
+
+def test_changes_add_up_on_stored_pages(spark, medium):
+    t = Tables(spark, medium)
+    postings = listings.ingest(listings.complete_pages(t.listing_pages), t.boards).cache()
+    ids = {}
+    for r in postings.select("page_id", "job_id").collect():
+        ids.setdefault(r["page_id"], set()).add(r["job_id"])
+    got = {}
+    for r in listings.listing_changes(t.listing_pages, postings).collect():
+        got.setdefault((r["previous_page_id"], r["page_id"]), {"appeared": set(), "vanished": set()})[r["change"]].add(r["job_id"])
+    assert got
+    for (older, newer), change in got.items():
+        assert change == {"appeared": ids[newer] - ids[older], "vanished": ids[older] - ids[newer]}
