@@ -56,13 +56,15 @@ def tag_skills(
     return F.filter(F.array(*found), lambda s: s.isNotNull())
 
 
-def without_skill_terms(lowered: Column, skill_patterns: list[tuple[str, list[str]]] = rules.SKILL_PATTERNS) -> Column:
-    """Lowercased text with a bar in place of every match of a skill pattern, so that `tag_skills` finds nothing.
+def without_skill_terms(lowered: Column) -> Column:
+    """Lowercased text with a bar in place of every dictionary match, so that `tag_skills` finds nothing.
 
     Longer patterns go first; the bar keeps words apart that would make up a new match.
+    All patterns start at a word, which is tested once for all of them.
     """
-    longest_first = sorted((p for _, patterns in skill_patterns for p in patterns), key=len, reverse=True)
-    return F.regexp_replace(lowered, skill_regex(longest_first), " | ")
+    longest_first = sorted((p for _, patterns in rules.SKILL_PATTERNS for p in patterns), key=len, reverse=True)
+    rests = [to_java_pattern(p).removeprefix(WORD_START) for p in longest_first]
+    return F.regexp_replace(lowered, f"{WORD_START}(?:{'|'.join(rests)})", " | ")
 
 
 def searched_text(*cols: Column) -> Column:
