@@ -2,6 +2,7 @@
 
 import random
 
+from jobmart.operators import components
 from jobmart.operators.components import connected_components
 
 
@@ -33,6 +34,21 @@ def test_chain_hub_and_random_edges(spark):
     assert got == want
 
 
+def test_hubs_are_linked_like_other_nodes(spark, monkeypatch):
+    monkeypatch.setattr(components, "HUB_EDGES", 20)
+    rng = random.Random(5)
+    edges = [(hub, rng.randrange(100, 3000)) for hub in (3050, 40, 1500) for _ in range(300)] + [(n, n + 1) for n in range(4000, 4050)]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
+    assert got == reference([e for e in edges if e[0] != e[1]])
+
+
+def test_stars_need_no_round(spark, monkeypatch):
+    monkeypatch.setattr(components, "_towards_minimum", None)
+    edges = [("a", "c"), ("d", "a"), ("b", "e"), ("e", "b")]
+    got = sorted(map(tuple, connected_components(spark.createDataFrame(edges, "x string, y string")).collect()))
+    assert got == [("a", "a"), ("b", "b"), ("c", "a"), ("d", "a"), ("e", "b")]
+
+
 def test_no_edges_and_nulls(spark):
     rows = [(None, 1), (2, None), (3, 3)]
     assert connected_components(spark.createDataFrame(rows, "x long, y long")).count() == 0
