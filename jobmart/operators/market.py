@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELL = ["location", "source_name", "job_category", "company_name"]
-SALARY_SUM = "decimal(38,2)"
+SALARY_SUM = "decimal(38,3)"
 
 
 def market_cells(jobs: DataFrame, sign: int = 1) -> DataFrame:
@@ -22,10 +22,27 @@ def market_cells(jobs: DataFrame, sign: int = 1) -> DataFrame:
     return jobs.groupBy(*CELL).agg(
         (F.count(F.lit(1)) * sign).alias("jobs"),
         (F.count("salary_avg") * sign).alias("salaries"),
-        (F.coalesce(F.sum(F.col("salary_avg").cast("decimal(20,2)")), F.lit(0)) * sign).cast(SALARY_SUM).alias("salary_sum"),
+        (F.coalesce(F.sum(F.col("salary_avg").cast("decimal(20,3)")), F.lit(0)) * sign).cast(SALARY_SUM).alias("salary_sum"),
     )
 
 
+def cell_summary(cells: DataFrame, key: str, distinct: dict[str, str]) -> DataFrame:
+    """Jobs, distinct values and mean salary per value of one cell column, most jobs first.
+
+    `distinct` names the cell column that each further count is taken of.
+    """
+    found = cells.groupBy(key).agg(
+        F.sum("jobs").alias("job_count"),
+        *[F.count_distinct(column).alias(name) for name, column in distinct.items()],
+        mean_salary().alias("average_salary_usd"),
+    )
+    return found.orderBy(F.desc("job_count"), F.asc_nulls_last(key))
+
+
+def mean_salary() -> Column:
+    return F.try_divide(F.sum("salary_sum").cast("double"), F.sum("salaries").cast("double"))
+
+
 def updated_cells(cells: DataFrame, *changes: DataFrame) -> DataFrame:
     """The cells after adding `changes`; those without any job left are dropped."""
     rows = reduce(DataFrame.unionByName, changes, cells)
@@ -51,7 +68,7 @@ def market_summaries(cells: DataFrame, counts: DataFrame, skills: DataFrame) ->
         F.count_distinct("company_name").alias("company_count"),
         F.count_distinct("location").alias("location_count"),
         F.count_distinct("job_category").alias("category_count"),
-        F.try_divide(F.sum("salary_sum").cast("double"), F.sum("salaries").cast("double")).alias("average_salary_usd"),
+        mean_salary().alias("average_salary_usd"),
     )
     named = counts.join(skills.select("skill_id", "skill_name"), "skill_id")
     none = F.lit(None).cast("long")

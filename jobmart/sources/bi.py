@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from jobmart.operators import skills as skill_ops
 from jobmart.operators import summaries
+from jobmart.operators.market import cell_summary, market_cells
 from jobmart.schemas import JOB_COLUMNS, JOBS
 from jobmart.session import checkpoint_dir
 from jobmart.sources.csv import current_csv, read_csv, replace_csv
@@ -48,15 +49,17 @@ def bi_datasets(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame, fact:
         .agg(F.count_distinct("job_id").alias("job_count"))
         .orderBy(F.desc("job_count"), F.asc("skill_name"))
     )
+    # One pass over the jobs for the four summaries that count jobs, companies and the like.
+    cells = market_cells(jobs).checkpoint()
     return {
         "jobs": fact if fact is not None else _jobs_with_skill_text(jobs, job_skills, skills),
         "skills": dims,
         "job_skills": bridge,
-        "location_summary": summaries.location_summary(jobs),
-        "source_summary": summaries.source_summary(jobs),
-        "category_summary": summaries.category_summary(jobs),
+        "location_summary": cell_summary(cells, "location", {"company_count": "company_name"}),
+        "source_summary": cell_summary(cells, "source_name", {"company_count": "company_name", "category_count": "job_category"}),
+        "category_summary": cell_summary(cells, "job_category", {"company_count": "company_name", "location_count": "location"}),
         "skill_demand_summary": demand,
-        "company_hiring_summary": summaries.company_hiring_summary(jobs),
+        "company_hiring_summary": cell_summary(cells, "company_name", {"unique_locations": "location", "unique_categories": "job_category"}),
         "salary_summary": summaries.salary_summary(jobs, job_skills, skills),
     }
 

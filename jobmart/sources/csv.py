@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
+TABLES_AT_ONCE = 4
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -61,13 +63,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 def replace_csv(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Make `tables` the CSV tables of `root`; returns the folder of each one's files.
 
-    They are written beside those there already, and `current_csv` switches to them
+    They are written at the same time, beside those there already, and `current_csv` switches to them
     once all are whole, so no reader finds a mix of old and new.
     """
     store, version = Snapshot(next(iter(tables.values())).sparkSession, root), uuid.uuid4().hex
     paths = {name: store.table_path(name, version) for name in tables}
-    for name, df in tables.items():
-        write_csv(df, paths[name])
+    # Small tables leave most cores idle, so several are written at once.
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(lambda name: write_csv(tables[name], paths[name]), tables))
     store.publish(version)
     return paths
 
