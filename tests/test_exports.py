@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 
 from jobmart.operators import skills as skill_ops
+from jobmart.operators import summaries
 from jobmart.schemas import JOBS
 from jobmart.sources import bi
 from jobmart.sources.csv import read_csv, write_csv
+from jobmart.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,15 @@ def test_exported_datasets_read_back(spark, star, tmp_path):
     assert [tuple(r) for r in back["skill_demand_summary"].collect()] == [(1, "Excel", 2), (2, "SQL", 1)]
 
 
+def test_exported_summaries_equal_the_reports(spark, medium):
+    t = Tables(spark, medium)
+    found = bi.bi_datasets(t.jobs, t.job_skills, t.skills)
+    for name in ("location_summary", "source_summary", "category_summary", "company_hiring_summary"):
+        want = getattr(summaries, name)(t.jobs)
+        assert found[name].columns == want.columns
+        assert found[name].collect() == want.collect()
+
+
 def test_second_export_replaces_the_first(spark, star, tmp_path):
     folder = str(tmp_path / "bundle")
     old = bi.export_bi_bundle(spark, bi.bi_datasets(*star), folder)
