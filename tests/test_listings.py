@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -178,3 +179,11 @@ def test_changes_add_up_on_stored_pages(spark, medium):
     assert got
     for (older, newer), change in got.items():
         assert change == {"appeared": ids[newer] - ids[older], "vanished": ids[older] - ids[newer]}
+
+
+def test_workers_hold_few_pages_at_once(spark):
+    listings.pages_with_cards(*frames(spark, [page(1, "a", [card("Nurse")])], [board("a")]))
+    rows_at_once = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts), pa.int64()), "long").asNondeterministic()
+    wide = spark.range(0, 1_000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("html"))
+    most = wide.select(rows_at_once("html").alias("n")).agg(F.max("n")).first()[0]
+    assert most * 10_000 <= 2 * listings.PAGE_BATCH_BYTES
