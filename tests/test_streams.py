@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from jobmart.operators import dedupe, listings, warehouse
 from jobmart.operators.skills import with_skill_tags
-from jobmart.schemas import JOB_UPDATES, LISTING_PAGES, RAW_JOBS
+from jobmart.schemas import BOARDS, JOB_UPDATES, LISTING_PAGES, RAW_JOBS
 from jobmart.sources.tables import Tables
 from jobmart.streaming import batchlog
 from jobmart.streaming import jobs as S
@@ -92,3 +93,15 @@ def test_merges_keep_one_row_per_job(spark, folders):
             log.merge(batch, {"cleaned": S.first_per_job})
     assert log.parts() == ["merged=0-99"]
     assert rows(log.read("cleaned")) == [("a", 0), (None, 101)]
+
+
+def test_stream_workers_hold_few_pages_at_once(spark, folders):
+    landing, out, checkpoint = folders
+    spark.range(0, 1_000, 1, 1).select(F.col("id").alias("page_id"), F.repeat(F.lit("x"), 10_000).alias("html")).write.parquet(landing)
+    pages = S.table_stream(spark, landing, LISTING_PAGES)
+    listings.pages_with_cards(pages, spark.createDataFrame([], BOARDS))
+    rows_at_once = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts), pa.int64()), "long").asNondeterministic()
+    writer = pages.select(rows_at_once("html").alias("n")).writeStream.option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).format("parquet").start(out).awaitTermination()
+    most = spark.read.parquet(out).agg(F.max("n")).first()[0]
+    assert most * 10_000 <= 2 * listings.PAGE_BATCH_BYTES
