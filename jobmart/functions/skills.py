@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobmart import rules
-from jobmart.functions.text import WORD_END, WORD_START, WS_CLASS
+from jobmart.functions.text import WORD_CHAR, WORD_END, WORD_START, WS_CLASS
 
 
 def to_java_pattern(pattern: str) -> str:
@@ -30,9 +34,18 @@ def literal_core(pattern: str) -> str:
     return max(pieces, key=len)
 
 
-def skill_regex(patterns: list[str]) -> str:
-    """One alternation that matches when any of the skill's patterns does."""
-    return "(?:" + "|".join(to_java_pattern(p) for p in patterns) + ")"
+def search_regex(pattern: str) -> str:
+    """A regex that finds what `to_java_pattern` finds, with the start of the word tested last.
+
+    A search that begins with plain text skips ahead to it, while one that begins with a
+    look-behind stops at every character.
+    """
+    java = to_java_pattern(pattern)
+    if not java.startswith(WORD_START):
+        return java
+    rest = java.removeprefix(WORD_START)
+    plain = re.match(r"[\w ]*(?![*+?{])", rest).group()
+    return f"{plain}(?<!{WORD_CHAR}{plain}){rest[len(plain):]}"
 
 
 def tag_skills(
@@ -49,10 +62,8 @@ def tag_skills(
     for name, pats in skill_patterns:
         # A cheap substring test on each pattern's literal core rules most
         # rows out before the word-bounded regex runs.
-        candidate = F.lit(False)
-        for core in sorted({literal_core(p) for p in pats}):
-            candidate = candidate | low.contains(core)
-        found.append(F.when(candidate & low.rlike(skill_regex(pats)), F.lit(name)))
+        tests = [low.contains(literal_core(p)) & low.rlike(search_regex(p)) for p in pats]
+        found.append(F.when(functools.reduce(operator.or_, tests), F.lit(name)))
     return F.filter(F.array(*found), lambda s: s.isNotNull())
 
 

@@ -127,3 +127,16 @@ def test_stable_job_id_skips_empty_parts(spark):
 
     want = "JOB-" + hashlib.sha1("board|clerk|phnom penh".encode()).hexdigest()[:12]
     assert got == want
+
+
+def test_skill_searches_begin_with_plain_text_and_find_whole_words(spark):
+    from jobmart import rules
+    from jobmart.functions.skills import search_regex, to_java_pattern
+
+    patterns = [p for _, found in rules.SKILL_PATTERNS for p in found]
+    assert all(search_regex(p)[0].isalnum() for p in patterns)
+    texts = ["sql", "mysql", "sql_1", "x sql, power  bi", "powerbi", "empower bi", "supervisor", "unsupervised", "ខsql", "js js2", "ms office", "ms offices, word"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    differ = [F.col("t").rlike(search_regex(p)) != F.col("t").rlike(to_java_pattern(p)) for p in patterns]
+    assert rows.where(F.array_contains(F.array(*differ), True)).isEmpty()
+    assert [r[0] for r in rows.where(F.col("t").rlike(search_regex(r"\bsql\b"))).collect()] == ["sql", "x sql, power  bi"]
