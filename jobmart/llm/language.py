@@ -49,14 +49,17 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return grams
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _distinct_grams(texts: pa.Array) -> pa.Array:
+def _gram_sets(texts: pa.Array) -> pa.Array:
     data, starts = utf8_bytes(texts)
     sets = [np.unique(_grams(data[a:b])).astype(np.int64) for a, b in zip(starts[:-1], starts[1:])]
     offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))
 
 
+# Otherwise the filters that Spark derives from exploding the sets would make them anew, in further Python workers.
+_distinct_grams = F.arrow_udf(_gram_sets, T.ArrayType(T.LongType())).asNondeterministic()
+
+
 def learn_languages(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", documents_per_language: int = 800, least_share: float = 0.02, least_ratio: float = 0.25
 ) -> LanguageFilters:
@@ -76,9 +79,9 @@ def learn_languages(
     slices = np.zeros((-(-len(languages) // LANGUAGES_PER_SLICE), 1 << SLOT_BITS), np.uint8)
     if not languages:
         return LanguageFilters(languages, slices)
-    known = labelled.sparkSession.createDataFrame(
-        [(lang, k, documents_per_language / counts[lang]) for k, lang in enumerate(languages)], "lang string, language int, fraction double"
-    )
+    fractions = pa.array([documents_per_language / counts[lang] for lang in languages])
+    # An Arrow table, as a list of rows would start Python workers of its own.
+    known = labelled.sparkSession.createDataFrame(pa.table({"lang": languages, "language": pa.array(range(len(languages)), pa.int32()), "fraction": fractions}))
     chosen = rows.join(F.broadcast(known), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.col("fraction") * (1 << 30))
     chosen = chosen.select("language", _distinct_grams("text").alias("grams"))
     used = dict.fromkeys(range(len(languages)), 1) | {r["language"]: r["count"] for r in chosen.groupBy("language").count().collect()}

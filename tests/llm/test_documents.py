@@ -22,6 +22,13 @@ def test_languages_of_held_out_documents(spark, medium):
     assert {r["lang_pred"] for r in language.identify_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_gram_sets_are_made_once_for_each_text(spark, capsys):
+    # Made-up text: what counts is how often the plan calls Python.
+    texts = spark.createDataFrame([("some words",)], "text string")
+    texts.select(language._distinct_grams("text").alias("grams")).select(F.explode("grams")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_licence_expressions():
     assert licenses.evaluate_expression("MIT OR GPL-3.0-only AND Apache-2.0 */") == ({"mit", "gpl", "apache-2"}, True)
     assert licenses.evaluate_expression("(MIT OR GPL-2.0+) AND GPL-2.0 WITH Classpath-exception-2.0") == ({"mit", "gpl"}, False)
