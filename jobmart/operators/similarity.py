@@ -1,4 +1,4 @@
-"""Near-duplicate descriptions: shingles, MinHash banding and verified Jaccard.
+"""Near-duplicate descriptions: shingles, agreeing parts of their sets and verified Jaccard.
 
 Reposts under new ids usually carry the same or almost the same
 description.  For every job we look for the smallest job_id whose
@@ -8,29 +8,31 @@ description has a Jaccard similarity of at least `threshold` on word
 1. Jobs with identical shingle sets are grouped first, by a digest of the set (a
    grouped `min`, so a description repeated by a third of all jobs costs one
    group, not pairs).
-2. Each distinct set gets a MinHash signature computed natively: each of the
-   `bands * rows` hash functions is an `array_min` over the set's hashed
-   shingles, so no shingle is exploded into rows.
-3. Sets that agree in two bands share a bucket.  Buckets only connect sets into
-   families; inside a family all sets are compared on their whole hashed shingles,
-   block by block.  A repost among many texts of one template is so found whichever
-   texts its buckets start with.
+2. Each distinct set is cut into parts by a hash of its shingles.  There is one part
+   more than shingles by which two similar sets of that size can differ, so such sets
+   agree in a whole part.
+3. Sets that agree in a part are compared on their whole hashed shingles, block by
+   block.  Large groups that agree, as texts of one template do, are joined where they
+   overlap, so that a set is not compared anew for each of its parts.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.aggregates import sorted_pairs
 from jobmart.operators.components import connected_components
 from jobmart.operators.pairs import pair_blocks
-from jobmart.session import new_run_dir, ship_library
+from jobmart.session import bound_batches, new_run_dir, ship_library
 
 WORD = r"[\p{L}\p{N}]+"
 BLOCK_ROWS = 500
+BATCH_BYTES = 4_000_000
 
 
 def words(text: Column) -> Column:
@@ -61,9 +63,55 @@ def _stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _min_hash(hashes: Column, seed: int) -> Column:
-    """The smallest value of one hash function (picked by `seed`) over the hashed shingles."""
-    return F.array_min(F.transform(hashes, lambda x: F.xxhash64(x, F.lit(seed))))
+def _mixed(x: np.ndarray, seed: int) -> np.ndarray:
+    x = (x ^ np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(29))
+
+
+def _part_keys(sets: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
+    """(rep, key) for each part of each set; two sets as similar as `threshold` have a key in common.
+
+    Sizes fall into classes.  A pair is found in the class of its smaller set, so a set
+    is cut for each class that holds a size it may be the larger partner of.  If the
+    smaller one has n shingles, the two differ by at most n * (1 - threshold) / threshold.
+    """
+    threshold = min(threshold, 0.999)
+    hashes = sets["h"].flatten().to_numpy().view(np.uint64)
+    sizes = sets["h"].value_lengths().to_numpy().astype(np.int64)
+    width = -math.log(threshold)
+    lowest, highest = (np.floor(np.log(n) / width).astype(np.int64) for n in (np.maximum(1, np.ceil(threshold * sizes - 1e-9)), sizes))
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    place, value = _mixed(hashes, 1), _mixed(hashes, 2)
+    for step in range(int((highest - lowest).max(initial=-1)) + 1):
+        size_class = lowest + step
+        largest = np.exp((size_class + 1) * width)
+        parts = np.where(size_class <= highest, np.floor(largest * (1 - threshold) / threshold + 1e-6).astype(np.int64) + 1, 0)
+        starts = np.cumsum(parts) - parts
+        used = parts[row] > 0
+        at = starts[row[used]] + (place[used] % parts[row[used]].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(parts.sum(), np.uint64)
+        np.add.at(sums, at, value[used])
+        owner = np.repeat(np.arange(len(sizes)), parts)
+        number = (size_class[owner] << 32) + np.arange(len(owner)) - starts[owner]
+        keys = _mixed(sums + _mixed(number.astype(np.uint64), 3), 4).view(np.int64)
+        yield pa.RecordBatch.from_pydict({"rep": sets["rep"].take(pa.array(owner)), "key": keys})
+
+
+def _groups(sets: DataFrame, threshold: float) -> DataFrame:
+    """(rep, group): groups of sets in which any two as similar as `threshold` meet."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _part_keys(batch, threshold)
+
+    keys = sets.select("rep", "h").mapInArrow(cut, "rep string, key long").repartition("key")
+    shared = keys.groupBy("key").agg(F.min("rep").alias("first"), F.max("rep").alias("last"), F.count("rep").alias("n")).where("first < last")
+    members = _stored(keys.join(shared, "key"), "near_duplicates_members")
+    # Two sets that agree in several parts need only one group.
+    small = members.where(F.col("n") <= BLOCK_ROWS).select("rep", F.when(F.col("n") == 2, F.xxhash64("first", "last")).otherwise(F.col("key")).alias("group"))
+    large = connected_components(members.where(F.col("n") > BLOCK_ROWS).select("rep", "first"))
+    return small.unionByName(large.select(F.col("node").alias("rep"), F.xxhash64("component").alias("group"))).distinct()
 
 
 def _first_alike(table: pa.Table, threshold: float) -> pa.Table:
@@ -91,11 +139,10 @@ def _first_alike(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"rep": table["rep"].take(pa.array(matched)), "found": table["rep"].take(pa.array(first[matched]))})
 
 
-def near_duplicates(
-    jobs: DataFrame, threshold: float = 0.9, bands: int = 8, rows: int = 4, text_col: str = "job_description"
-) -> DataFrame:
-    """(job_id, dup_of): the smallest job_id found with a similar description, itself otherwise."""
+def near_duplicates(jobs: DataFrame, threshold: float = 0.9, text_col: str = "job_description") -> DataFrame:
+    """(job_id, dup_of): the smallest job_id with a similar description, itself included."""
     ship_library(jobs.sparkSession)
+    bound_batches(jobs.sparkSession, BATCH_BYTES)
     # The word list is its own column, computed once per row.
     split = jobs.select("job_id", words(F.col(text_col)).alias("_words"))
     hashed = split.select(
@@ -107,18 +154,10 @@ def near_duplicates(
     hashed = _stored(hashed.withColumn("digest", digest), "near_duplicates_shingles")
     # 1. One row per distinct shingle set, led by its smallest job_id.
     sets = hashed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("job_id").alias("rep"), F.any_value("h").alias("h"))
-    # 2. MinHash signature, hashed per band.
-    sig = [_min_hash(F.col("h"), k) for k in range(bands * rows)]
-    band_keys = F.array(*[F.xxhash64(F.lit(b), *sig[b * rows : (b + 1) * rows]) for b in range(bands)])
-    sets = _stored(sets.withColumn("bands", band_keys), "near_duplicates_sets")
-    buckets = F.transform(sorted_pairs(F.col("bands"), "a", "b"), lambda p: F.xxhash64(p["a"], p["b"]))
-    members = sets.select("rep", F.explode(buckets).alias("bucket"))
-    # 3. Families of sets connected by buckets, all pairs of a family verified exactly.
-    firsts = members.groupBy("bucket").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last").drop("last")
-    links = members.join(firsts, "bucket").where("first < rep").select("rep", "first")
-    families = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("family"))
-    blocks = pair_blocks(sets.select("rep", "h").join(families, "rep"), ["family"], "rep", BLOCK_ROWS)
-    found = blocks.groupBy("family", "_task").applyInArrow(lambda table: _first_alike(table, threshold), "rep string, found string")
+    sets = _stored(sets, "near_duplicates_sets")
+    # 2. and 3. Sets that agree in a part meet in a group, all pairs of which are verified exactly.
+    blocks = pair_blocks(sets.select("rep", "h").join(_groups(sets, threshold), "rep"), ["group"], "rep", BLOCK_ROWS)
+    found = blocks.groupBy("group", "_task").applyInArrow(lambda table: _first_alike(table, threshold), "rep string, found string")
     verified = found.groupBy("rep").agg(F.min("found").alias("found"))
     answer = sets.select("digest", "rep").join(verified, "rep", "left").select("digest", F.coalesce("found", "rep").alias("dup_of"))
     return hashed.select("job_id", "digest").join(answer, "digest", "left").select("job_id", F.coalesce("dup_of", "job_id").alias("dup_of"))

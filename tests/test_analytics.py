@@ -1,9 +1,12 @@
 """Near duplicates and entities against brute force; models against their quality bars."""
 
+import math
 import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +85,37 @@ def test_reposts_found_in_a_family_of_one_template(spark, monkeypatch):
     assert got == {job: f"A{job[1:]}" for job, _ in rows}
 
 
+def test_texts_of_common_sentences_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts: each has 6 of 30 sentences; every tenth is reposted with one more word.
+    compared, pair_blocks = [], similarity.pair_blocks
+    monkeypatch.setattr(similarity, "pair_blocks", lambda df, *args: compared.append(df.count()) or pair_blocks(df, *args))
+    rng = random.Random(3)
+    sentences = [" ".join(f"s{i}w{k}" for k in range(10)) for i in range(30)]
+    rows = [(f"A{i:03}", " ".join(rng.sample(sentences, 6))) for i in range(300)]
+    rows += [(f"B{job[1:]}", text + " today") for job, text in rows[::10]]
+    got = {r["job_id"]: r["dup_of"] for r in similarity.near_duplicates(spark.createDataFrame(rows, "job_id string, job_description string")).collect()}
+    assert got == {job: f"A{job[1:]}" for job, _ in rows}
+    assert compared[0] < 150
+
+
+def test_similar_sets_agree_in_a_part():
+    rng = np.random.default_rng(4)
+    for size in [*range(1, 60), 200, 1000]:
+        for threshold in (0.6, 0.9):
+            # The most shingles that two sets may differ by: taken from one, or replaced in it.
+            own = rng.integers(-(2**63), 2**63 - 1, size)
+            fewer = own[: math.ceil(size * threshold - 1e-9)]
+            replaced = own.copy()
+            swaps = math.floor(size * (1 - threshold) / (1 + threshold) + 1e-9)
+            replaced[:swaps] = rng.integers(-(2**63), 2**63 - 1, swaps)
+            sets = pa.RecordBatch.from_pydict({"rep": ["own", "fewer", "replaced"], "h": [own, fewer, replaced]})
+            keys = {"own": set(), "fewer": set(), "replaced": set()}
+            for part in similarity._part_keys(sets, threshold):
+                for row in part.to_pylist():
+                    keys[row["rep"]].add(row["key"])
+            assert keys["own"] & keys["fewer"] and keys["own"] & keys["replaced"]
+
+
 def test_entities_match_union_find(tables):
     rows = entities.named_rows(tables.raw_jobs).collect()
     parent = {}
