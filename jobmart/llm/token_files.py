@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import functools
 import os
-import re
+import string
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.packing import pack, unpack
-from jobmart.llm.texts import WordIds, ready_workers
+from jobmart.llm.texts import WordIds, chunks, ready_workers, utf8_bytes
 
 END_ID = 1
 SEGMENT_IDS = 1 << 20
 KEPT_WORDS = 250_000
-# White space for Python, not for the tokenizer: a text with it is encoded in one piece.
-_separators = re.compile("[\x1c-\x1f]")
+CHUNK_BYTES = 4_000_000
 # Letters whose lower case is one character below 256, then marks: two pieces to the tokenizer.
-_simple = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+_letters = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+_lower_letters = frozenset(c for c in _letters if c == c.lower())
+_marks = string.punctuation
 
 SEGMENTS = "segment long, first_id long, n_ids long, doc_ids array<long>, doc_lengths array<long>, block_starts array<long>, blocks binary"
 
@@ -34,6 +37,9 @@ class _Words(WordIds):
         super().__init__(KEPT_WORDS)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        # Words are kept here; to look them up in the library's own cache as well takes longer than it saves.
+        self.model._resize_cache(0)
         letters = filter(str.isalpha, map(chr, range(256)))
         self.byte_letters = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters if c == c.lower()})
 
@@ -42,13 +48,24 @@ class _Words(WordIds):
 
     def encode_word(self, word: str) -> bytes:
         """As `encode`, past the costly normalising and splitting where a word plainly needs none."""
-        found = _simple.fullmatch(word)
-        if not found:
+        if not _lower_letters.issuperset(word):
             return self.encode(word)
-        letters, marks = found[1].lower(), found[2]
-        if letters != word:
-            return self[letters] + (self[marks] if marks else b"")
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters.translate(self.byte_letters))], "<u4").tobytes()
+        return np.array([token.id for token in self.model.tokenize(word.translate(self.byte_letters))], "<u4").tobytes()
+
+    def encode_texts(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text.  Every word is looked up once, in lower case and without the marks after it."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary
+        letters, marks = pc.utf8_rtrim(words, _marks), pc.utf8_ltrim(words, _letters)
+        # The two overlap if anything else stands between them.
+        plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        pieces = pa.concat_arrays([pc.if_else(plain, pc.utf8_lower(letters), words), pc.if_else(plain, marks, "")]).dictionary_encode()
+        ids = pa.array([self[piece] for piece in pieces.dictionary.to_numpy(zero_copy_only=False)], pa.large_binary()).take(pieces.indices)
+        whole = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", pa.large_binary())).take(found.indices)
+        _, starts, data = whole.buffers()
+        ends = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()].tolist()
+        return [data[a:b].to_pybytes() for a, b in pairwise(ends)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -60,13 +77,14 @@ def _words(definition: str) -> _Words:
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and write the ids to a new folder, documents in ascending order of id.
 
-    `tokenizer` is the definition (the JSON text) of a tokenizer that drops white
-    space between words and never joins across it; so words are encoded by
-    themselves, each once per worker.  Every document ends with id 1; a null text
-    counts as empty.  Files are Parquet with one row per segment of about a million
-    ids: its number, the ids before it in its file, the documents with their
-    lengths, and the ids packed as `packing` describes, with an index of the blocks.
-    Spark commits files as tasks end, so a lost executor leaves none half-written.
+    `tokenizer` is the definition (the JSON text) of a tokenizer that lower-cases, drops
+    white space between words and never joins across it, nor letters with the marks
+    after them; so words are encoded by themselves, frequent ones once per worker.
+    Every document ends with id 1; a null text counts as empty.  Files are Parquet with
+    one row per segment of about a million ids: its number, the ids before it in its
+    file, the documents with their lengths, and the ids packed as `packing` describes,
+    with an index of the blocks.  Spark commits files as tasks end, so a lost executor
+    leaves none half-written.
     """
     spark = docs.sparkSession
     ready_workers(spark)
@@ -87,9 +105,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
             return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row.values(), kinds)], names=list(row))
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                found = words.encode(text) if _separators.search(text) else b"".join(map(words.__getitem__, text.split()))
+            texts = batch.column(1)
+            encoded = (found for a, b in chunks(utf8_bytes(texts)[1], CHUNK_BYTES) for found in words.encode_texts(texts[a:b]))
+            for doc, found in zip(batch.column(0).to_pylist(), encoded):
                 ids.append(found + end)
                 held.append(doc)
                 size += len(ids[-1]) // 4

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -43,6 +44,16 @@ def test_token_files_equal_the_library(spark, tmp_path, monkeypatch):
     assert got == want
 
 
+def test_words_are_encoded_once_in_any_case_and_before_any_marks(monkeypatch):
+    words, met = token_files._Words(vocabulary("word_bpe_49k.json")), []
+    encode = words.encode_word
+    monkeypatch.setattr(words, "encode_word", lambda word: met.append(word) or encode(word))
+    texts = ["Word word, WORD*** \u00c9t\u00e9 (word)", None, "\u00e9t\u00e9*** it's word,"]
+    assert words.encode_texts(pa.array(texts)) == [words.encode(text or "") for text in texts]
+    assert sorted(met) == sorted(["", "word", ",", "***", "\u00e9t\u00e9", "(word)", "it's"])
+    assert words.encode_texts(pa.array([None, "", " "], pa.string())) == [b"", b"", b""]
+
+
 def test_byte_bpe_equals_the_library_and_decodes(spark):
     lines = vocabulary("byte_bpe_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
